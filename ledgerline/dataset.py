@@ -113,6 +113,10 @@ class StageDataset:
                 .orderBy(F.col("inserted_at").desc(), F.col("load_id").desc()).collect())
         return self._rows_cache
 
+    def committed_load_ids(self) -> set[int]:
+        """Ids of the loads this dataset committed."""
+        return {int(r["load_id"]) for r in self._own_rows()}
+
     def ledger(self) -> DataFrame:
         """The full ledger in the five ledger columns: base rows plus own rows."""
         cols = LOAD_LOG.fieldNames()

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import lookup_join, union_all
+from ledgerline.operators.ledger import committed_rows
+from ledgerline.session import fresh_dir
 from ledgerline.sources.schemas import STAGE_FACTS
 from ledgerline.sources.tables import Tables
 
@@ -168,3 +170,68 @@ WHERE _valid_to <= _valid_from GROUP BY dict_id
 
 def scd2_integrity_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scd2_integrity_check(Tables(spark, tables_dir)["stage_dict2"])
+
+
+# --------------------------------------------------------------------------
+# validate_stage_facts
+
+def validate_stage_facts(stage_facts: DataFrame, src_dict1: DataFrame, src_dict2: DataFrame,
+                         load_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split committed stage fact rows into clean rows and a quarantine.
+
+    Checks, first failing wins: 'null_column' (a NOT NULL column is NULL),
+    'orphan_dict1' and 'orphan_dict2' (a reference matches no source
+    dictionary row), and 'duplicate' for every copy after the first of a row
+    repeated in all columns.  Returns ``(clean, quarantine)``; the quarantine
+    has one row per failing stage row with its reason.
+    """
+    rows = committed_rows(stage_facts, load_log).drop("load_time")
+    columns = rows.columns
+    k1 = src_dict1.select(F.col("dict_id").alias("_k1")).distinct().withColumn("_has1", F.lit(True))
+    k2 = src_dict2.select(F.col("dict_id").alias("_k2")).distinct().withColumn("_has2", F.lit(True))
+    flagged = lookup_join(rows, k1, "dict1_id", "_k1", "left")
+    flagged = lookup_join(flagged, k2, "dict2_id", "_k2", "left")
+    any_null = F.lit(False)
+    for c in ["id", "dict1_id", "dict2_id", "comments", "created"]:
+        any_null = any_null | F.col(c).isNull()
+    reason = (F.when(any_null, F.lit("null_column"))
+              .when(F.col("_has1").isNull(), F.lit("orphan_dict1"))
+              .when(F.col("_has2").isNull(), F.lit("orphan_dict2")))
+    checked = flagged.withColumn("reason", reason)
+    failing = checked.where(F.col("reason").isNotNull()).select("_row_id", "id", "_load_id", "reason")
+    passing = (checked.where(F.col("reason").isNull()).groupBy(*columns)
+               .agg(F.count(F.lit(1)).alias("_copies")))
+    clean = passing.select(*columns)
+    duplicates = (passing.where(F.col("_copies") > 1)
+                  .select("_row_id", "id", "_load_id",
+                          F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"))
+                  .select("_row_id", "id", "_load_id", F.lit("duplicate").alias("reason")))
+    return clean, failing.unionByName(duplicates)
+
+
+VALIDATE_STAGE_FACTS_SQL = """
+WITH loads AS (SELECT load_id FROM load_log WHERE status = 0 GROUP BY load_id),
+r AS (SELECT s.* FROM stage_facts s JOIN loads l ON s._load_id = l.load_id),
+f AS (SELECT r.*, CASE
+    WHEN id IS NULL OR dict1_id IS NULL OR dict2_id IS NULL OR comments IS NULL OR created IS NULL
+      THEN 'null_column'
+    WHEN NOT EXISTS (SELECT 1 FROM src_dict1 d WHERE d.dict_id = r.dict1_id) THEN 'orphan_dict1'
+    WHEN NOT EXISTS (SELECT 1 FROM src_dict2 d WHERE d.dict_id = r.dict2_id) THEN 'orphan_dict2'
+    END AS reason FROM r),
+g AS (SELECT *, row_number() OVER (PARTITION BY id, dict1_id, dict2_id, comments, created,
+        modified, _load_id, _row_id) AS rn FROM f WHERE reason IS NULL)
+SELECT _row_id, id, _load_id, reason FROM f WHERE reason IS NOT NULL
+UNION ALL
+SELECT _row_id, id, _load_id, 'duplicate' FROM g WHERE rn > 1
+"""
+
+
+def validate_stage_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean table and the quarantine to fresh folders; return the quarantine."""
+    t = Tables(spark, tables_dir)
+    clean, quarantine = validate_stage_facts(t["stage_facts"], t["src_dict1"], t["src_dict2"],
+                                             t["load_log"])
+    out = fresh_dir(spark, "validated")
+    clean.write.mode("errorifexists").parquet(f"{out}/clean")
+    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return spark.read.schema(quarantine.schema).parquet(f"{out}/quarantine")

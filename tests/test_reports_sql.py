@@ -37,3 +37,11 @@ def test_matches_sql(spark, folder, job, sql):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     con = duck_connection(tables_dir)
     assert_same(job(spark, tables_dir), con, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validate_stage_facts(spark, folder):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    con = duck_connection(tables_dir)
+    assert_same(checks.validate_stage_facts_job(spark, tables_dir), con,
+                checks.VALIDATE_STAGE_FACTS_SQL)
