@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerline.dataset import StageDataset, TableWrite
 from ledgerline.operators.current import latest_per_key
-from ledgerline.plans.params import next_load_id, next_load_time
+from ledgerline.plans.params import next_load
 from ledgerline.session import fresh_dir
 from ledgerline.sources.feed import (
     RESOURCE_COLUMNS, field_presence, field_type, key_check, parse_payload, schema_of,
@@ -204,8 +204,7 @@ def feed_dataset(spark: SparkSession, root: str | None = None) -> StageDataset:
 def feed_schema_evolution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     ds = feed_dataset(spark)
-    return feed_schema_evolution(t["raw_feed"], ds, next_load_id(t["load_log"]),
-                                 next_load_time(t["load_log"]))
+    return feed_schema_evolution(t["raw_feed"], ds, *next_load(t["load_log"]))
 
 
 # --------------------------------------------------------------------------
@@ -266,7 +265,7 @@ CUSTOM_FEED_FACTS_SQL = _feed_facts_sql()
 def custom_feed_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     ds = feed_dataset(spark)
-    custom_feed_load(ds, t["raw_feed"], next_load_id(t["load_log"]), next_load_time(t["load_log"]))
+    custom_feed_load(ds, t["raw_feed"], *next_load(t["load_log"]))
     return ds.table("feed_facts")
 
 

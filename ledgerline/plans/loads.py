@@ -31,7 +31,7 @@ from ledgerline.functions.core import ts_lit
 from ledgerline.operators.current import actual_view
 from ledgerline.operators.merge import incremental_delta, scd2_adopt, scd2_merge, upsert
 from ledgerline.plans.current_state import refresh_actual_views
-from ledgerline.plans.params import next_load_id, next_load_time
+from ledgerline.plans.params import next_load
 from ledgerline.plans.reports import committed_cursor
 from ledgerline.session import fresh_dir
 from ledgerline.sources.schemas import (
@@ -114,7 +114,7 @@ def initial_load(ds: StageDataset, sources: dict[str, DataFrame], load_id: int,
 def initial_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = adopt_stage(spark, tables_dir)
     ledger = Tables(spark, tables_dir)["load_log"]
-    initial_load(ds, read_sources(spark, tables_dir), next_load_id(ledger), next_load_time(ledger))
+    initial_load(ds, read_sources(spark, tables_dir), *next_load(ledger))
     return ds.table("stage_facts").select(*FACT_OUT)
 
 
@@ -153,8 +153,8 @@ def incremental_append(ds: StageDataset, sources: dict[str, DataFrame], load_id:
 def incremental_append_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = adopt_stage(spark, tables_dir)
     ledger = Tables(spark, tables_dir)["load_log"]
-    load_id = next_load_id(ledger)
-    incremental_append(ds, read_sources(spark, tables_dir), load_id, next_load_time(ledger))
+    load_id, at = next_load(ledger)
+    incremental_append(ds, read_sources(spark, tables_dir), load_id, at)
     return _read_partition(ds, "stage_facts", load_id).select(*FACT_OUT)
 
 
@@ -166,8 +166,8 @@ def resume_after_failed_load_job(spark: SparkSession, tables_dir: str) -> DataFr
     """
     ds = adopt_stage(spark, tables_dir)
     ledger = Tables(spark, tables_dir)["load_log"]
-    load_id = next_load_id(ledger)
-    incremental_append(ds, read_sources(spark, tables_dir), load_id, next_load_time(ledger),
+    load_id, at = next_load(ledger)
+    incremental_append(ds, read_sources(spark, tables_dir), load_id, at,
                        tables=("src_facts",))
     return _read_partition(ds, "stage_facts", load_id).select(*FACT_OUT)
 
@@ -213,8 +213,7 @@ def incremental_merge(ds: StageDataset, sources: dict[str, DataFrame], load_id:
 def incremental_merge_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = adopt_stage(spark, tables_dir)
     ledger = Tables(spark, tables_dir)["load_log"]
-    incremental_merge(ds, read_sources(spark, tables_dir), next_load_id(ledger),
-                      next_load_time(ledger))
+    incremental_merge(ds, read_sources(spark, tables_dir), *next_load(ledger))
     return ds.table("stage_facts").select(*FACT_OUT)
 
 
@@ -234,7 +233,7 @@ def replace_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = adopt_stage(spark, tables_dir)
     ledger = Tables(spark, tables_dir)["load_log"]
     replace_load(ds, "stage_dict1", read_table(spark, tables_dir, "src_dict1"),
-                 next_load_id(ledger), next_load_time(ledger))
+                 *next_load(ledger))
     return ds.table("stage_dict1").select(*DICT1_OUT)
 
 
@@ -251,8 +250,7 @@ def scd2_load(ds: StageDataset, snapshot: DataFrame, load_id: int, at: dt.dateti
 def scd2_load_dict2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = adopt_stage(spark, tables_dir)
     ledger = Tables(spark, tables_dir)["load_log"]
-    scd2_load(ds, read_table(spark, tables_dir, "src_dict2"), next_load_id(ledger),
-              next_load_time(ledger))
+    scd2_load(ds, read_table(spark, tables_dir, "src_dict2"), *next_load(ledger))
     return ds.table("stage_dict2")
 
 
@@ -270,8 +268,7 @@ def scd2_adopt_appended(ds: StageDataset, snapshot: DataFrame, load_id: int,
 def scd2_adopt_appended_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = adopt_stage(spark, tables_dir)
     ledger = Tables(spark, tables_dir)["load_log"]
-    scd2_adopt_appended(ds, read_table(spark, tables_dir, "src_dict1"), next_load_id(ledger),
-                        next_load_time(ledger))
+    scd2_adopt_appended(ds, read_table(spark, tables_dir, "src_dict1"), *next_load(ledger))
     return ds.table("stage_dict1_scd2")
 
 
@@ -312,7 +309,7 @@ def independent_table_loads_job(spark: SparkSession, tables_dir: str) -> DataFra
     ds = adopt_stage(spark, tables_dir)
     ledger = Tables(spark, tables_dir)["load_log"]
     return independent_table_loads(ds, lambda n: read_table(spark, tables_dir, n),
-                                   INDEPENDENT_TABLES, next_load_id(ledger), next_load_time(ledger))
+                                   INDEPENDENT_TABLES, *next_load(ledger))
 
 
 # --------------------------------------------------------------------------
@@ -343,7 +340,7 @@ def clear_stage(ds: StageDataset, load_id: int, at: dt.datetime,
 def clear_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = adopt_stage(spark, tables_dir)
     ledger = Tables(spark, tables_dir)["load_log"]
-    return clear_stage(ds, next_load_id(ledger), next_load_time(ledger))
+    return clear_stage(ds, *next_load(ledger))
 
 
 # --------------------------------------------------------------------------
@@ -454,3 +451,55 @@ SELECT 'src_facts' AS table_name, 'ok' AS status, count(*) AS rows_written FROM
 UNION ALL SELECT 'src_dict1', 'ok', count(*) FROM src_dict1
 UNION ALL SELECT 'src_dict2', 'ok', count(*) FROM src_dict2
 """
+
+
+# --------------------------------------------------------------------------
+# atomic_multi_table_commit
+
+def _visible_counts(ds: StageDataset) -> dict[str, int]:
+    ledger = ds.ledger()
+    return {
+        "stage_facts": actual_view(ds.table("stage_facts"), ledger, ["id"]).count(),
+        "stage_dict1": actual_view(ds.table("stage_dict1"), ledger, ["dict_id"]).count(),
+        "stage_dict2": ds.table("stage_dict2").where(F.col("_valid_to").isNull()).count(),
+    }
+
+
+def atomic_multi_table_commit(ds: StageDataset, sources: dict[str, DataFrame], load_id: int,
+                              at: dt.datetime) -> DataFrame:
+    """One load writing three tables, visible together only after its ledger row.
+
+    Facts and dict1 get appended partitions (hidden from the views until the
+    load commits); dict2 gets a type-2 history in a fresh folder (not current
+    until the ledger row names it).  Visible rows are counted before the load,
+    after the data is written but before the commit, and after the commit.
+    """
+    before = _visible_counts(ds)
+    ledger = ds.ledger()
+    ds.begin(load_id, at)
+    writes = []
+    for src in ("src_facts", "src_dict1"):
+        stage = STAGE_OF[src]
+        old = table_cursor(ds, stage)
+        delta = incremental_delta(sources[src], ds.table(stage), ledger, old, STAGE_KEYS[stage])
+        folder, rows, new = ds.append(stage, delta, load_id, cursor="modified")
+        cursor = max([v for v in (old, new) if v is not None], default=None)
+        writes.append(TableWrite(stage, "append", folder, rows, cursor))
+    history = scd2_merge(ds.table("stage_dict2"), sources["src_dict2"], ["dict_id"],
+                         ["dict_value"], at, load_id)
+    folder, rows = ds.write_full("stage_dict2", history, load_id, stamp=False)
+    writes.append(TableWrite("stage_dict2", "scd2", folder, rows, None))
+    pending = _visible_counts(ds)
+    ds.commit(load_id, at, writes)
+    after = _visible_counts(ds)
+    return ds.spark.createDataFrame(
+        [(w.table_name, int(load_id), w.disposition, w.row_count, before[w.table_name],
+          pending[w.table_name], after[w.table_name]) for w in writes],
+        "table_name string, load_id bigint, disposition string, rows_written bigint, "
+        "visible_before bigint, visible_before_commit bigint, visible_after bigint")
+
+
+def atomic_multi_table_commit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ds = adopt_stage(spark, tables_dir)
+    ledger = Tables(spark, tables_dir)["load_log"]
+    return atomic_multi_table_commit(ds, read_sources(spark, tables_dir), *next_load(ledger))

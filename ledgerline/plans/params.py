@@ -17,16 +17,20 @@ from pyspark.sql import functions as F
 from ledgerline.operators.ledger import committed_loads
 
 
+def next_load(load_log: DataFrame) -> tuple[int, dt.datetime]:
+    """``(load id, load time)`` for a new load, from one pass over the ledger."""
+    row = load_log.agg(F.max("load_id").alias("i"), F.max("inserted_at").alias("t")).first()
+    load_id = 1 if row["i"] is None else int(row["i"]) + 1
+    at = dt.datetime(1970, 1, 2) if row["t"] is None else row["t"] + dt.timedelta(days=1)
+    return load_id, at
+
+
 def next_load_id(load_log: DataFrame) -> int:
-    row = load_log.agg(F.max("load_id").alias("m")).first()
-    return 1 if row["m"] is None else int(row["m"]) + 1
+    return next_load(load_log)[0]
 
 
 def next_load_time(load_log: DataFrame) -> dt.datetime:
-    row = load_log.agg(F.max("inserted_at").alias("m")).first()
-    if row["m"] is None:
-        return dt.datetime(1970, 1, 2)
-    return row["m"] + dt.timedelta(days=1)
+    return next_load(load_log)[1]
 
 
 def committed_in_order(load_log: DataFrame) -> list[tuple[int, dt.datetime]]:

@@ -19,7 +19,7 @@ from ledgerline.operators.merge import update_by_key
 from ledgerline.operators.sampling import (
     assign_foreign_keys, dense_index, random_text, sample_exact,
 )
-from ledgerline.plans.params import next_load_id, next_load_time
+from ledgerline.plans.params import next_load
 from ledgerline.session import fresh_dir
 from ledgerline.sources.schemas import SRC_DICT1, SRC_DICT2, SRC_FACTS
 from ledgerline.sources.tables import Tables, read_table
@@ -200,10 +200,9 @@ def source_dataset(spark: SparkSession, tables_dir: str, root: str | None = None
 def insert_fact_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert the queued rows and append them to a copy of the source fact table."""
     t = Tables(spark, tables_dir)
-    at = next_load_time(t["load_log"])
+    load_id, at = next_load(t["load_log"])
     rows = insert_fact_rows(t["src_facts"], t["fact_inserts"], at).checkpoint(eager=True)
     src = source_dataset(spark, tables_dir)
-    load_id = next_load_id(t["load_log"])
     folder, n = src.write_full("src_facts", t["src_facts"].unionByName(rows), load_id)
     src.commit(load_id, at, [TableWrite("src_facts", "replace", folder, n, None)])
     return rows
@@ -245,8 +244,7 @@ def modify_source(tables: dict[str, DataFrame], at, seed: int = 42, facts: int =
 def modify_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run one round and commit the three new source tables together."""
     t = Tables(spark, tables_dir)
-    at = next_load_time(t["load_log"])
-    load_id = next_load_id(t["load_log"])
+    load_id, at = next_load(t["load_log"])
     src = source_dataset(spark, tables_dir)
     new = modify_source({n: t[n] for n in SOURCE_TABLES}, at)
     writes = []

@@ -26,7 +26,7 @@ from ledgerline.dataset import StageDataset, TableWrite
 from ledgerline.operators.current import latest_per_key, view_order
 from ledgerline.operators.joins import checked_broadcast
 from ledgerline.operators.ledger import committed_loads
-from ledgerline.plans.params import next_load_id, next_load_time
+from ledgerline.plans.params import next_load
 from ledgerline.session import fresh_dir
 from ledgerline.sources.schemas import LOAD_LOG, STAGE_FACTS
 from ledgerline.sources.tables import Tables
@@ -91,6 +91,6 @@ def stream_current_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream-current")
     state = _state_dataset(spark, root)
     return stream_current_state(spark, t.path("stage_facts"), t.path("load_log"), state,
-                                next_load_id(t["load_log"]), next_load_time(t["load_log"]),
+                                *next_load(t["load_log"]),
                                 f"{root}/_checkpoint")
 

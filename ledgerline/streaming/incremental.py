@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.dataset import StageDataset, TableWrite
 from ledgerline.functions.core import ts_lit
 from ledgerline.operators.ledger import committed_rows
-from ledgerline.plans.params import next_load_id, next_load_time
+from ledgerline.plans.params import next_load
 from ledgerline.session import fresh_dir
 from ledgerline.sources.schemas import SRC_FACTS, STAGE_FACTS
 from ledgerline.sources.tables import Tables
@@ -62,8 +62,8 @@ def stream_incremental_append_job(spark: SparkSession, tables_dir: str) -> DataF
     t = Tables(spark, tables_dir)
     root = fresh_dir(spark, "stream-stage")
     ds = StageDataset(spark, root, {"stage_facts": STAGE_FACTS})
-    stream_incremental_append(spark, t.path("src_facts"), ds, next_load_id(t["load_log"]),
-                              next_load_time(t["load_log"]), f"{root}/_checkpoint")
+    load_id, at = next_load(t["load_log"])
+    stream_incremental_append(spark, t.path("src_facts"), ds, load_id, at, f"{root}/_checkpoint")
     return ds.table("stage_facts").select(*SRC_FACTS.fieldNames())
 
 
