@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.core import ts_lit
 from ledgerline.operators.current import latest_per_key
 from ledgerline.operators.ledger import committed_rows
+from ledgerline.operators.sampling import dense_index
 
 
 # --------------------------------------------------------------------------
@@ -171,3 +172,20 @@ def update_by_key(target: DataFrame, changes: DataFrame, keys: list[str],
         else:
             out.append(F.col(name))
     return joined.select(*out)
+
+
+def insert_with_defaults(target: DataFrame, rows: DataFrame, key: str,
+                         defaults: dict[str, F.Column], order: list[str]) -> DataFrame:
+    """New rows with a serial key and column defaults, like a table's DDL.
+
+    Keys continue from the target's greatest key without gaps, assigned in
+    ``order`` through a distributed dense index; a column missing from
+    ``rows`` or NULL in it takes its default.  Returns the new rows only.
+    """
+    top = target.agg(F.max(key).alias("m")).first()["m"] or 0
+    numbered = dense_index(rows, order, "_idx")
+    out = numbered.withColumn(key, F.lit(int(top) + 1) + F.col("_idx")).drop("_idx")
+    for name, default in defaults.items():
+        out = out.withColumn(name, F.coalesce(F.col(name), default) if name in rows.columns
+                             else default)
+    return out.select(*target.columns)

@@ -18,6 +18,11 @@ SMALL_SAMPLE = 100_000
 _BUCKET_BITS = 16
 
 
+def project_keys(df: DataFrame, key: str) -> DataFrame:
+    """A table's keys, as input to sampling and key assignment (stays distributed)."""
+    return df.select(key)
+
+
 def sample_exact(df: DataFrame, key: str, n: int, seed: int | str) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, uniformly, by seed.
 

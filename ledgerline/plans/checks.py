@@ -235,3 +235,26 @@ def validate_stage_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean.write.mode("errorifexists").parquet(f"{out}/clean")
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.schema(quarantine.schema).parquet(f"{out}/quarantine")
+
+
+# --------------------------------------------------------------------------
+# generic forms of the constraint checks
+
+def check_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """NOT NULL violations per column: ``(column_name, null_count)``, zeros included.
+
+    One aggregation pass, then one row per column.
+    """
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    return counts.unpivot([], columns, "column_name", "null_count")
+
+
+def check_primary_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """Primary-key violations: key values held by several rows, or with a NULL part."""
+    return duplicate_keys(df, key)
+
+
+def check_foreign_keys(child: DataFrame, parent: DataFrame, column: str, parent_key: str,
+                       key: str = "id") -> DataFrame:
+    """Child rows whose non-NULL reference matches no parent key."""
+    return orphan_references(child, [(column, parent, parent_key)], key)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerline.dataset import StageDataset, TableWrite
 from ledgerline.operators.current import latest_per_key
+from ledgerline.operators.schema import evolve_schema
 from ledgerline.plans.params import next_load
 from ledgerline.session import fresh_dir
 from ledgerline.sources.feed import (
@@ -132,15 +133,6 @@ def field_report(raw_feed: DataFrame) -> DataFrame:
                          F.col("d_field").isNull().alias("is_new"))
 
 
-def evolve_schema(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Append a batch whose columns may be new: missing columns become nullable.
-
-    Rows of either side read NULL in the other side's new columns; no column
-    is removed or retyped (a type clash is an error).
-    """
-    return target.unionByName(batch, allowMissingColumns=True)
-
-
 def feed_schema_evolution(raw_feed: DataFrame, ds: StageDataset | None = None,
                           load_id: int | None = None, at: dt.datetime | None = None) -> DataFrame:
     """Report fields new to each resource and, given a dataset, evolve its tables.

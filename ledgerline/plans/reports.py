@@ -148,6 +148,52 @@ def stage_count_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                               t["load_log"])
 
 
+# --------------------------------------------------------------------------
+# generic counts and reconciliation rules
+
+def table_counts(tables: dict[str, DataFrame], include: list[str] | None = None,
+                 views: dict[str, DataFrame] | None = None) -> DataFrame:
+    """``(table_name, row_count)`` per chosen table and, optionally, per view.
+
+    Unknown names are ignored; an empty ``include`` means all.  One query: the
+    per-table counts are unioned.
+    """
+    objects = dict(tables)
+    objects.update(views or {})
+    names = [n for n in (include or list(objects)) if n in objects]
+    return union_all([_count(objects[n], table_name=n) for n in names])
+
+
+RULES = ("equal", "plus_changed", "multiple")
+
+
+def reconcile_counts(source: DataFrame, stage: DataFrame, rule: str = "equal",
+                     changed: DataFrame | None = None, factor: int = 2) -> DataFrame:
+    """Compare per-table counts of two ``table_counts`` results under a rule.
+
+    'equal': stage = source.  'plus_changed': stage = source + changed rows
+    (an append run adds one row per change).  'multiple': stage = factor x
+    source (repeated full copies).  A table missing on one side counts 0.
+    Returns ``(table_name, expected, actual, ok)``.
+    """
+    if rule not in RULES:
+        raise ValueError(f"unknown rule {rule!r}")
+    s = source.select("table_name", F.col("row_count").alias("_src"))
+    t = stage.select("table_name", F.col("row_count").alias("actual"))
+    joined = s.join(t, "table_name", "full_outer")
+    if changed is not None:
+        joined = joined.join(changed.select("table_name", F.col("row_count").alias("_chg")),
+                             "table_name", "left")
+    else:
+        joined = joined.withColumn("_chg", F.lit(0))
+    src = F.coalesce(F.col("_src"), F.lit(0))
+    expected = {"equal": src, "plus_changed": src + F.coalesce(F.col("_chg"), F.lit(0)),
+                "multiple": src * F.lit(int(factor))}[rule]
+    actual = F.coalesce(F.col("actual"), F.lit(0))
+    return joined.select("table_name", expected.cast("bigint").alias("expected"),
+                         actual.cast("bigint").alias("actual"), (expected == actual).alias("ok"))
+
+
 # --------------------------------------------------------------------------
 # cursor_watermark
 

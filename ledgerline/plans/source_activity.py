@@ -15,10 +15,8 @@ from ledgerline.dataset import StageDataset, TableWrite
 from ledgerline.functions.core import ts_lit
 from ledgerline.operators.current import latest_per_key
 from ledgerline.operators.joins import union_all
-from ledgerline.operators.merge import update_by_key
-from ledgerline.operators.sampling import (
-    assign_foreign_keys, dense_index, random_text, sample_exact,
-)
+from ledgerline.operators.merge import insert_with_defaults, update_by_key
+from ledgerline.operators.sampling import assign_foreign_keys, random_text, sample_exact
 from ledgerline.plans.params import next_load
 from ledgerline.session import fresh_dir
 from ledgerline.sources.schemas import SRC_DICT1, SRC_DICT2, SRC_FACTS
@@ -169,12 +167,9 @@ def insert_fact_rows(src_facts: DataFrame, fact_inserts: DataFrame, at) -> DataF
     of the inserted rows through a distributed dense index; ``created``
     defaults to the insert time and ``modified`` is NULL.
     """
-    top = src_facts.agg(F.max("id").alias("m")).first()["m"] or 0
-    numbered = dense_index(fact_inserts, INSERT_ORDER, "_idx")
-    return numbered.select(
-        (F.lit(int(top) + 1) + F.col("_idx")).alias("id"), "dict1_id", "dict2_id", "comments",
-        F.coalesce(F.col("created"), ts_lit(at)).alias("created"),
-        F.lit(None).cast("timestamp_ntz").alias("modified"))
+    return insert_with_defaults(src_facts, fact_inserts, "id",
+                                {"created": ts_lit(at),
+                                 "modified": F.lit(None).cast("timestamp_ntz")}, INSERT_ORDER)
 
 
 INSERT_FACT_ROWS_SQL = """

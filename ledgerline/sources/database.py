@@ -76,6 +76,21 @@ def scan_jdbc_table(spark: SparkSession, source: JdbcSource, table: str,
                            numPartitions=source.num_partitions, properties=props)
 
 
+def scan_query(spark: SparkSession, source: JdbcSource | ParquetSource, sql: str,
+               key: str | None = None) -> DataFrame:
+    """The result of a hand-written query against the source.
+
+    For JDBC the query runs in the database (so a ``LIMIT`` or ``count`` is
+    pushed there) and may be read in key ranges; for a Parquet folder it runs
+    in Spark SQL over the source's tables registered as temporary views.
+    """
+    if isinstance(source, JdbcSource):
+        return scan_jdbc_table(spark, source, "q", key, query=sql)
+    for name, df in scan_database(spark, source).items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def _parquet_tables(spark: SparkSession, source: ParquetSource) -> list[str]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
