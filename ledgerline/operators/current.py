@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.core import ts_lit
-from ledgerline.operators.ledger import committed_loads, committed_rows, load_time_of
+from ledgerline.operators.ledger import committed_loads_snapshot, committed_rows, load_time_of
 
 def view_order() -> list[Column]:
     """Order that picks the visible row among committed candidates of one key."""
@@ -48,10 +48,11 @@ def state_after(stage: DataFrame, load_log: DataFrame, keys: list[str],
     uncommitted ``load_id`` gives no rows.
     """
     cut = load_time_of(load_log, load_id)
-    loads = committed_loads(load_log)
+    loads = committed_loads_snapshot(load_log)
     if cut is None:
         loads = loads.where(F.lit(False))
     else:
         loads = loads.where(F.col("load_time") <= ts_lit(cut))
+    loads = F.broadcast(loads)
     rows = committed_rows(stage, load_log, loads)
     return latest_per_key(rows, keys, view_order()).drop("load_time")

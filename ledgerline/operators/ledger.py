@@ -14,11 +14,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import checked_broadcast
 
 COMMITTED = 0
 STARTED = 1
 
+# Ledgers up to this many loads are snapshotted on the driver and broadcast;
+# larger ones are joined as ordinary (shuffled) tables.
+MAX_SNAPSHOT_LOADS = 1_000_000
+
+_snapshots: dict[tuple[int, str], tuple[DataFrame, DataFrame]] = {}
+
+
+def _snapshot(load_log: DataFrame, kind: str, build) -> DataFrame:
+    """A small per-load frame of the ledger, computed once per ledger frame.
+
+    The ledger has one row per load and status, so its per-load summary is
+    metadata of bounded size: it is read once, checked against
+    ``MAX_SNAPSHOT_LOADS`` and returned as a local relation marked for
+    broadcast.  Beyond the bound the distributed frame is returned as is.
+    """
+    key = (id(load_log), kind)
+    hit = _snapshots.get(key)
+    if hit is not None and hit[0] is load_log:
+        return hit[1]
+    frame = build(load_log)
+    rows = frame.limit(MAX_SNAPSHOT_LOADS + 1).collect()
+    if len(rows) > MAX_SNAPSHOT_LOADS:
+        result = frame
+    else:
+        result = F.broadcast(load_log.sparkSession.createDataFrame(rows, frame.schema))
+    if len(_snapshots) > 256:
+        _snapshots.clear()
+    _snapshots[key] = (load_log, result)
+    return result
+
 
 def committed_loads(load_log: DataFrame) -> DataFrame:
     """``(load_id, load_time)``, one row per committed load."""
@@ -48,9 +77,10 @@ def committed_rows(stage: DataFrame, load_log: DataFrame,
 
     One ledger row per load after grouping, so a load with several status 0
     rows does not multiply stage rows; exact duplicate stage rows stay.
-    ``loads`` may pass a narrowed ``committed_loads`` frame instead.
+    ``loads`` may pass a narrowed ``committed_loads`` frame instead (the
+    caller decides whether it is broadcast).
     """
-    loads = checked_broadcast(committed_loads(load_log) if loads is None else loads)
+    loads = _snapshot(load_log, "committed", committed_loads) if loads is None else loads
     return (stage.join(loads, stage["_load_id"] == loads["load_id"], "inner")
             .drop("load_id"))
 
@@ -58,7 +88,7 @@ def committed_rows(stage: DataFrame, load_log: DataFrame,
 def with_load_state(stage: DataFrame, load_log: DataFrame) -> DataFrame:
     """Every stage row with ``status`` ('committed', 'started' or 'unknown')
     and ``load_time`` (NULL unless committed)."""
-    states = checked_broadcast(load_states(load_log))
+    states = _snapshot(load_log, "states", load_states)
     return (stage.join(states, stage["_load_id"] == states["load_id"], "left")
             .drop("load_id")
             .withColumn("status", F.coalesce(F.col("status"), F.lit("unknown"))))
@@ -66,5 +96,16 @@ def with_load_state(stage: DataFrame, load_log: DataFrame) -> DataFrame:
 
 def load_time_of(load_log: DataFrame, load_id: int):
     """Load time of a committed load, or None.  Reads one ledger row."""
-    row = committed_loads(load_log).where(F.col("load_id") == int(load_id)).first()
+    row = _snapshot(load_log, "committed", committed_loads).where(
+        F.col("load_id") == int(load_id)).first()
     return None if row is None else row["load_time"]
+
+
+def committed_loads_snapshot(load_log: DataFrame) -> DataFrame:
+    """``committed_loads`` as a broadcast-ready snapshot (see ``_snapshot``)."""
+    return _snapshot(load_log, "committed", committed_loads)
+
+
+def load_states_snapshot(load_log: DataFrame) -> DataFrame:
+    """``load_states`` as a broadcast-ready snapshot (see ``_snapshot``)."""
+    return _snapshot(load_log, "states", load_states)

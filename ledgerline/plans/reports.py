@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.core import micros_between, ts_lit
 from ledgerline.operators.current import actual_view
 from ledgerline.operators.joins import checked_broadcast, union_all
-from ledgerline.operators.ledger import committed_loads, committed_rows, load_states
+from ledgerline.operators.ledger import committed_loads, committed_rows, load_states_snapshot
 from ledgerline.plans.current_state import ACTUAL_DICT1_SQL, ACTUAL_FACTS_SQL
 from ledgerline.plans.params import LOADS_CTE
 from ledgerline.sources.schemas import FACT_COLUMNS
@@ -254,7 +254,7 @@ def load_summary(stage: dict[str, DataFrame], load_log: DataFrame) -> DataFrame:
     ids = union_all([load_log.select(F.col("load_id").alias("_load_id"))]
                     + [df.select("_load_id") for df in stage.values()]).distinct()
     grid = union_all([ids.withColumn("table_name", F.lit(name)) for name in stage])
-    states = checked_broadcast(load_states(load_log))
+    states = load_states_snapshot(load_log)
     out = (grid.join(per_table, ["_load_id", "table_name"], "left")
            .join(states, F.col("_load_id") == states["load_id"], "left"))
     return out.select(F.col("_load_id").alias("load_id"), "table_name",
@@ -296,7 +296,7 @@ def load_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def uncommitted_rows_report(stage: dict[str, DataFrame], keys: dict[str, str],
                             load_log: DataFrame) -> DataFrame:
     """Stage rows no reader may see, per table and load: started or unknown loads."""
-    states = checked_broadcast(load_states(load_log))
+    states = load_states_snapshot(load_log)
     frames = []
     for name, df in stage.items():
         key = keys[name]

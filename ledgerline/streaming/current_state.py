@@ -24,8 +24,7 @@ from pyspark.sql import types as T
 
 from ledgerline.dataset import StageDataset, TableWrite
 from ledgerline.operators.current import latest_per_key, view_order
-from ledgerline.operators.joins import checked_broadcast
-from ledgerline.operators.ledger import committed_loads
+from ledgerline.operators.ledger import committed_loads_snapshot
 from ledgerline.plans.params import next_load
 from ledgerline.session import fresh_dir
 from ledgerline.sources.schemas import LOAD_LOG, STAGE_FACTS
@@ -43,7 +42,7 @@ def _state_dataset(spark: SparkSession, root: str) -> StageDataset:
 def fold_batch(state: StageDataset, batch: DataFrame, load_log: DataFrame, keys: list[str],
                load_id: int, at: dt.datetime) -> None:
     """Fold one batch of stage rows into the current state and commit it."""
-    loads = checked_broadcast(committed_loads(load_log))
+    loads = committed_loads_snapshot(load_log)
     incoming = batch.select(*STAGE_FACTS.fieldNames()).unionByName(state.table("pending"))
     joined = incoming.join(loads, incoming["_load_id"] == loads["load_id"], "left")
     ready = joined.where(F.col("load_id").isNotNull()).drop("load_id")
