@@ -29,18 +29,25 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return df
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Keys holding more than ``share`` of the rows; at most ``1 / share`` values.
+# Share of rows sampled to find hot keys, and the fewest sampled rows a key
+# needs before it is called hot (so small samples do not invent hot keys).
+HOT_SAMPLE_FRACTION = 0.01
+HOT_MIN_SAMPLED = 50
 
-    Counts are combined map-side before the shuffle, so a hot key costs one
-    partial count per task, never a full group in one place.
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
+             fraction: float = HOT_SAMPLE_FRACTION) -> list:
+    """Keys estimated to hold more than ``share`` of the rows, from a sample.
+
+    At most ``1 / share`` values come back.  The sample only decides how a
+    join is split; every row still goes through one of the two branches, so
+    a wrong estimate costs time, never rows.  Counts combine map-side.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = max(1, int(total * share))
-    rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-            .where(F.col("count") > threshold).select(key).collect())
+    sample = df.select(key).sample(fraction=fraction, seed=17)
+    counts = sample.where(F.col(key).isNotNull()).groupBy(key).count()
+    total = sample.count()
+    threshold = max(HOT_MIN_SAMPLED, int(total * share))
+    rows = counts.where(F.col("count") > threshold).select(key).collect()
     return [r[0] for r in rows]
 
 

@@ -227,12 +227,13 @@ def test_assign_foreign_keys_uses_existing_keys(spark):
 
 def test_lookup_join_split_path_equals_plain_join(spark):
     # One hot key holds a third of the rows.
-    facts = spark.createDataFrame([(i, 1 if i % 3 == 0 else i % 50) for i in range(3000)],
+    facts = spark.createDataFrame([(i, 1 if i % 3 == 0 else 2 + i % 300) for i in range(30000)],
                                   "id bigint, ref bigint")
-    dims = spark.createDataFrame([(k, f"d{k}") for k in range(0, 40)], "key bigint, val string")
+    dims = spark.createDataFrame([(k, f"d{k}") for k in range(0, 250)], "key bigint, val string")
     for how in ("left", "inner", "left_anti"):
         plain = facts.join(dims, facts["ref"] == dims["key"], how)
         split = joins.lookup_join(facts, dims, "ref", "key", how, max_broadcast_rows=0)
+        assert joins.hot_keys(facts, "ref", fraction=1.0) == [1]
         assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
 
 
