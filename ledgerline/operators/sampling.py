@@ -68,17 +68,21 @@ def dense_index(df: DataFrame, order: list[str], name: str = "_idx") -> DataFram
 
     Rows are range-partitioned and sorted within partitions; each row's
     position comes from ``monotonically_increasing_id`` (partition id in the
-    high bits), and partition offsets from one count per partition.  The
-    numbered keys are checkpointed to the shared folder first, so a lost
-    executor cannot renumber them.
+    high bits), and partition offsets from one count per partition.  Rows
+    equal in ``order`` are told apart by their input position, so even a run
+    of identical rows splits across ranges.  The numbered rows are
+    checkpointed to the shared folder first, so a lost executor cannot
+    renumber them.
     """
     spark = df.sparkSession
     parts = max(1, spark.sparkContext.defaultParallelism)
-    ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    keys = list(order) + ["_input_pos"]
+    ranged = (df.withColumn("_input_pos", F.monotonically_increasing_id())
+              .repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), 33))
               .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
-              .drop("_mid")
+              .drop("_mid", "_input_pos")
               .checkpoint(eager=True))
     sizes = sorted((r[0], r[1]) for r in ranged.groupBy("_part").count().collect())
     offsets, running = [], 0

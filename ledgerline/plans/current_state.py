@@ -274,6 +274,19 @@ def fact_audit_trail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # history_to_validity_intervals
 
+def _version_starts(stage_facts: DataFrame, load_log: DataFrame):
+    """Committed rows that start a version, plus the window that orders an id's rows."""
+    rows = committed_rows(stage_facts, load_log)
+    order = Window.partitionBy("id").orderBy("load_time", "_load_id", "_row_id")
+    first = F.row_number().over(order) == 1
+    changed = first
+    for c in FACT_COLUMNS:
+        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(order))
+    starts = (rows.withColumn("_starts", changed).withColumn("_first", first)
+              .where("_starts"))
+    return starts, order
+
+
 def history_to_validity_intervals(stage_facts: DataFrame, load_log: DataFrame) -> DataFrame:
     """Each committed version of a fact with the load times it appeared and ended.
 
@@ -281,18 +294,24 @@ def history_to_validity_intervals(stage_facts: DataFrame, load_log: DataFrame) -
     columns are one version, and a value that returns after a change is a new
     version.  Both windows share the id partitioning, so there is one shuffle.
     """
-    rows = committed_rows(stage_facts, load_log)
-    order = Window.partitionBy("id").orderBy("load_time", "_load_id", "_row_id")
-    prev = [F.lag(c).over(order) for c in FACT_COLUMNS]
-    changed = F.row_number().over(order) == 1
-    for c, p in zip(FACT_COLUMNS, prev):
-        changed = changed | ~F.col(c).eqNullSafe(p)
-    starts = rows.withColumn("_starts", changed).where("_starts")
+    starts, order = _version_starts(stage_facts, load_log)
     return starts.select(
         "id", *FACT_COLUMNS, F.col("load_time").alias("valid_from"),
         F.lead("load_time").over(order).alias("valid_to"))
 
 
+def versions_opened_per_load(stage_facts: DataFrame, load_log: DataFrame) -> DataFrame:
+    """Per committed load: fact versions it made visible, and ids it staged first.
+
+    A load that only re-sends unchanged rows opens nothing and is not listed.
+    A monitor of how much each load really changed, next to how much it wrote.
+    """
+    starts, _ = _version_starts(stage_facts, load_log)
+    return starts.groupBy(F.col("_load_id").alias("load_id"), "load_time").agg(
+        F.count(F.lit(1)).alias("versions_opened"),
+        F.count_if(F.col("_first")).alias("new_keys"))
+
+
 HISTORY_TO_VALIDITY_INTERVALS_SQL = f"""
 WITH {LOADS_CTE},
 r AS (SELECT s.*, l.load_time FROM stage_facts s JOIN loads l ON s._load_id = l.load_id),
@@ -315,6 +334,28 @@ def history_to_validity_intervals_job(spark: SparkSession, tables_dir: str) -> D
     return history_to_validity_intervals(t["stage_facts"], t["load_log"])
 
 
+VERSIONS_OPENED_PER_LOAD_SQL = f"""
+WITH {LOADS_CTE},
+r AS (SELECT s.*, l.load_time FROM stage_facts s JOIN loads l ON s._load_id = l.load_id),
+m AS (
+  SELECT *, row_number() OVER w AS rn,
+    lag(dict1_id) OVER w AS p1, lag(dict2_id) OVER w AS p2, lag(comments) OVER w AS p3,
+    lag(created) OVER w AS p4, lag(modified) OVER w AS p5
+  FROM r WINDOW w AS (PARTITION BY id ORDER BY load_time, _load_id, _row_id)),
+starts AS (
+  SELECT * FROM m WHERE rn = 1 OR p1 IS DISTINCT FROM dict1_id OR p2 IS DISTINCT FROM dict2_id
+    OR p3 IS DISTINCT FROM comments OR p4 IS DISTINCT FROM created OR p5 IS DISTINCT FROM modified)
+SELECT _load_id AS load_id, load_time, count(*) AS versions_opened,
+       count(*) FILTER (WHERE rn = 1) AS new_keys
+FROM starts GROUP BY _load_id, load_time
+"""
+
+
+def versions_opened_per_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return versions_opened_per_load(t["stage_facts"], t["load_log"])
+
+
 # --------------------------------------------------------------------------
 # replay_upserts_in_order
 

@@ -17,6 +17,7 @@ CASES = [
     (cs.changes_between_loads_job, cs.CHANGES_MIDDLE_TO_LAST_LOAD_SQL),
     (cs.fact_audit_trail_job, cs.FACT_AUDIT_TRAIL_SQL),
     (cs.history_to_validity_intervals_job, cs.HISTORY_TO_VALIDITY_INTERVALS_SQL),
+    (cs.versions_opened_per_load_job, cs.VERSIONS_OPENED_PER_LOAD_SQL),
     (cs.replay_upserts_in_order_job, cs.ACTUAL_FACTS_SQL),
     (cs.current_facts_enriched_job, cs.CURRENT_FACTS_ENRICHED_SQL),
     (cs.facts_per_dict1_job, cs.FACTS_PER_DICT1_SQL),

@@ -213,6 +213,16 @@ def test_dense_index_is_gapless_and_repeatable(spark):
     assert sorted(i for _, i in two) == list(range(300))
 
 
+def test_dense_index_splits_identical_rows(spark):
+    # A third of the rows are one repeated row.
+    rows = [(7, "same")] * 400 + [(i, f"v{i}") for i in range(800)]
+    df = spark.createDataFrame(rows, "k bigint, v string").repartition(4)
+    out = sampling.dense_index(df, ["k", "v"])
+    assert sorted(r["_idx"] for r in out.collect()) == list(range(1200))
+    per_task = out.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_task) < 400
+
+
 def test_assign_foreign_keys_uses_existing_keys(spark):
     rows = spark.createDataFrame([(i, None) for i in range(500)], "id bigint, ref bigint")
     parents = spark.createDataFrame([(k,) for k in (3, 8, 21, 55)], "dict_id bigint")
