@@ -58,6 +58,18 @@ class TableWrite:
     cursor_value: dt.datetime | None = None
 
 
+def spread_by_load(df: DataFrame) -> DataFrame:
+    """Range-partition rows that carry many load ids before a partitioned write.
+
+    Ranges over ``(_load_id, <next column>)`` keep each task to a few load
+    ids, so the files written stay near tasks + load ids instead of tasks x
+    load ids, while one large load still spreads over several tasks.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    second = next(c for c in df.columns if c != "_load_id")
+    return df.repartitionByRange(parts, "_load_id", second)
+
+
 def row_ids(load_id: int, columns: list[str]) -> F.Column:
     """A 14-character row id from the load id and the row's values.
 
@@ -210,23 +222,42 @@ class StageDataset:
                 .write.mode("overwrite").parquet(target)
         else:
             data.select(*schema.fieldNames()).write.mode("append").parquet(folder)
-        got = obs.get
-        return folder, int(got.get("rows", 0)), got.get("cursor")
+        try:
+            got = obs.get
+        except Exception:  # no metrics arrive when the written frame had no partitions
+            back = self._read_folder(table, folder)
+            if back is None or "_load_id" not in back.columns:
+                return folder, 0, None
+            mine = back.where(F.col("_load_id") == int(load_id))
+            agg = mine.agg(F.count(F.lit(1)).alias("rows"),
+                           *([F.max(cursor).alias("cursor")] if cursor else [])).first()
+            got = agg.asDict()
+        return folder, int(got.get("rows", 0) or 0), got.get("cursor")
 
     def write_full(self, table: str, df: DataFrame, load_id: int,
                    stamp: bool = True) -> tuple[str, int]:
         """Write the whole table to a fresh folder; it becomes current on commit."""
         schema = self.schemas[table]
         folder = f"{self.root}/{table}/g{int(load_id)}-{uuid.uuid4().hex[:8]}"
-        data = self._stamp(table, df, load_id) if stamp else df
+        data = (self._stamp(table, df, load_id) if stamp else df).select(*schema.fieldNames())
+        if self._partitioned(table) and not stamp:
+            data = spread_by_load(data)
         obs = Observation(f"full_{table}_{uuid.uuid4().hex[:6]}")
-        data = data.select(*schema.fieldNames()).observe(obs, F.count(F.lit(1)).alias("rows"))
+        data = data.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = data.write.mode("errorifexists")
         if self._partitioned(table):
             writer = writer.partitionBy("_load_id")
         writer.parquet(folder)
-        # An empty write leaves no data file; the declared schema still reads it.
-        return folder, int(obs.get.get("rows", 0))
+        # An empty write may leave no data file; the declared schema still reads it.
+        return folder, self._observed_rows(obs, table, folder)
+
+    def _observed_rows(self, obs: Observation, table: str, folder: str) -> int:
+        """Rows written, as observed during the write; counted back if no task ran."""
+        try:
+            return int(obs.get.get("rows", 0))
+        except Exception:  # no metrics arrive when the written frame had no partitions
+            back = self._read_folder(table, folder)
+            return 0 if back is None else back.count()
 
     def _stamp(self, table: str, df: DataFrame, load_id: int) -> DataFrame:
         """Add ``_load_id`` and ``_row_id`` where the table has them and the batch not."""

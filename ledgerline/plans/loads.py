@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.dataset import StageDataset, TableWrite, row_ids
+from ledgerline.dataset import StageDataset, TableWrite, row_ids, spread_by_load
 from ledgerline.functions.core import ts_lit
 from ledgerline.operators.current import actual_view
 from ledgerline.operators.merge import incremental_delta, scd2_adopt, scd2_merge, upsert
@@ -355,7 +355,7 @@ def compact_stage_history(ds: StageDataset, table: str = "stage_facts") -> tuple
     """
     view = actual_view(ds.table(table), ds.ledger(), STAGE_KEYS[table])
     folder = fresh_dir(ds.spark, f"{table}-compacted")
-    view.write.mode("errorifexists").partitionBy("_load_id").parquet(folder)
+    spread_by_load(view).write.mode("errorifexists").partitionBy("_load_id").parquet(folder)
     schema = ds.schemas[table]
     back = ds.spark.read.schema(schema).option("basePath", folder).parquet(folder)
     return folder, back.select(*schema.fieldNames())
