@@ -210,13 +210,15 @@ def validate_messages(raw_feed: DataFrame) -> DataFrame:
         "outcome", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantined")))
 
 
-def feed_tables(raw_feed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+def feed_tables(raw_feed: DataFrame, checked: DataFrame | None = None
+                ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Typed tables of every resource, and the quarantine.
 
     Valid messages with identical payload text are resends: the smallest
     ``seq`` is kept.  No key deduplication: each table is exactly the batch.
+    ``checked`` may pass the already validated messages.
     """
-    checked = validate_messages(raw_feed)
+    checked = validate_messages(raw_feed) if checked is None else checked
     valid = checked.where(F.col("outcome") == "ok")
     kept = latest_per_key(valid, ["resource", "payload"], [F.col("seq").asc()])
     tables = {r: typed_rows(kept.where(F.col("resource") == r), r) for r in RESOURCE_COLUMNS}
@@ -227,7 +229,9 @@ def feed_tables(raw_feed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
 def custom_feed_load(ds: StageDataset, raw_feed: DataFrame, load_id: int,
                      at: dt.datetime) -> dict[str, TableWrite]:
     """Replace each resource's table and the quarantine, committed together."""
-    tables, quarantine = feed_tables(raw_feed)
+    # Parse and validate once; the four outputs below all read this.
+    checked = validate_messages(raw_feed).persist()
+    tables, quarantine = feed_tables(raw_feed, checked)
     writes = []
     for resource, df in tables.items():
         folder, n = ds.write_full(f"feed_{resource}", df, load_id, stamp=False)
@@ -236,6 +240,7 @@ def custom_feed_load(ds: StageDataset, raw_feed: DataFrame, load_id: int,
     folder, n = ds.write_full("feed_quarantine", quarantine, load_id, stamp=False)
     writes.append(TableWrite("feed_quarantine", "replace", folder, n, None))
     ds.commit(load_id, at, writes)
+    checked.unpersist()
     return {w.table_name: w for w in writes}
 
 

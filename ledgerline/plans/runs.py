@@ -84,7 +84,7 @@ def full_refresh(ds: StageDataset, sources: dict[str, DataFrame], specs: list[Ta
     return writes
 
 
-# The reference setup: facts and dict1 by cursor, dict2 (no timestamps) by snapshot.
+# The usual setup: facts and dict1 by cursor, dict2 (no timestamps) by snapshot.
 DEFAULT_SPECS = [
     TableSpec("src_facts", "stage_facts", ("id",), "append", "modified",
               type_hints={"modified": "timestamp_ntz"}),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,7 +54,11 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
-        return configured
+        return shared_dir(spark)
+    if spark.sparkContext.master.startswith("local"):
+        # One machine is the whole cluster here, so a scratch folder is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
+        return shared_dir(spark)
     raise RuntimeError(
         "spark.checkpoint.dir is not set: jobs need a shared folder for their "
         "outputs and checkpoints")
