@@ -418,11 +418,13 @@ def facts_per_dict1(stage_facts: DataFrame, stage_dict1: DataFrame,
     """Current facts per dict1 entry, with its current value and share of all facts.
 
     Counting by ``dict1_id`` combines map-side, so a hot entry costs one
-    partial count per task.  The total is one number computed from the
-    per-entry counts, which are cached for the second use.
+    partial count per task.  The per-entry counts (one row per entry) are
+    checkpointed, so the total and the join both read them instead of
+    recomputing the view.
     """
     facts = actual_view(stage_facts, load_log, ["id"])
-    counts = facts.groupBy("dict1_id").agg(F.count(F.lit(1)).alias("facts")).persist()
+    counts = (facts.groupBy("dict1_id").agg(F.count(F.lit(1)).alias("facts"))
+              .checkpoint(eager=True))
     total = counts.agg(F.sum("facts").alias("n")).first()["n"] or 0
     d1 = _actual_dict1(stage_dict1, load_log).select(
         F.col("dict_id").alias("d1_key"), F.col("dict_value").alias("dict1_value"))
