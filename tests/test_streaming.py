@@ -52,6 +52,13 @@ def test_incremental_stream_restart_skips_committed_batches(spark):
     # Restart from the same checkpoint: nothing new is appended.
     incremental.stream_incremental_append(spark, f"{landing}/in", ds, 100, T0, checkpoint)
     assert ds.table("stage_facts").count() == 10
+    # A new file lands in the same folder: three re-sent rows and one new version.
+    m2 = T0 + dt.timedelta(hours=2)
+    more = rows[:3] + [_fact(4, "x4b", m2)]
+    spark.createDataFrame(more, SRC_FACTS).coalesce(1).write.mode("append").parquet(f"{landing}/in")
+    incremental.stream_incremental_append(spark, f"{landing}/in", ds, 100, T0, checkpoint)
+    got = sorted((r["id"], r["comments"]) for r in ds.table("stage_facts").collect())
+    assert got == sorted([(i, f"x{i}") for i in range(10)] + [(4, "x4b")])
 
 
 def test_current_state_stream_equals_actual_view(spark):
