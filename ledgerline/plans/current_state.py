@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.core import rows_differ, ts_lit
 from ledgerline.operators.current import actual_view, view_order, latest_per_key, state_after
 from ledgerline.operators.joins import lookup_join
-from ledgerline.operators.ledger import committed_rows, with_load_state
+from ledgerline.operators.ledger import committed_rows, load_time_of, with_load_state
 from ledgerline.plans.params import (
     LAST_LOAD_SQL, LOADS_CTE, MIDDLE_LOAD_SQL, last_committed_load, middle_committed_load,
 )
@@ -169,18 +169,41 @@ def table_as_of_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def changes_between_loads(stage_facts: DataFrame, load_log: DataFrame,
                           load_a: int, load_b: int) -> DataFrame:
-    """Fact ids added, removed or updated between the states after loads A and B."""
-    cols = ["id"] + FACT_COLUMNS
-    a = state_after(stage_facts, load_log, ["id"], load_a).select(
-        *[F.col(c).alias(f"a_{c}") for c in cols])
-    b = state_after(stage_facts, load_log, ["id"], load_b).select(
-        *[F.col(c).alias(f"b_{c}") for c in cols])
-    joined = a.join(b, F.col("a_id") == F.col("b_id"), "full_outer")
-    change = (F.when(F.col("a_id").isNull(), F.lit("added"))
-              .when(F.col("b_id").isNull(), F.lit("removed"))
-              .when(rows_differ("a_", "b_", FACT_COLUMNS), F.lit("updated")))
-    return (joined.withColumn("change", change).where(F.col("change").isNotNull())
-            .select(F.coalesce("a_id", "b_id").alias("id"), "change",
+    """Fact ids added, removed or updated between the states after loads A and B.
+
+    Both states come from one aggregation per id: the visible row after a
+    load is the ``max_by`` of the id's committed rows under the view order,
+    counting only rows whose load time is at or before that load's (rows
+    outside get a NULL order key, which ``max_by`` skips).  One shuffle by
+    id, combined map-side, instead of two top-1 windows and a full join.
+    """
+    cut_a, cut_b = load_time_of(load_log, load_a), load_time_of(load_log, load_b)
+    cuts = [c for c in (cut_a, cut_b) if c is not None]
+    if not cuts:
+        return stage_facts.sparkSession.createDataFrame(
+            [], "id bigint, change string, old_comments string, new_comments string, "
+                "old_modified timestamp_ntz, new_modified timestamp_ntz")
+    rows = committed_rows(stage_facts, load_log).where(F.col("load_time") <= ts_lit(max(cuts)))
+    rank = F.struct("load_time", "_load_id", "_row_id")
+    value = F.struct(*FACT_COLUMNS)
+
+    def state(cut):
+        if cut is None:
+            return F.lit(None).cast("struct<dict1_id:bigint,dict2_id:bigint,comments:string,"
+                                    "created:timestamp_ntz,modified:timestamp_ntz>")
+        return F.max_by(value, F.when(F.col("load_time") <= ts_lit(cut), rank))
+
+    both = rows.groupBy("id").agg(state(cut_a).alias("a"), state(cut_b).alias("b"))
+    a_cols = [F.col(f"a.{c}").alias(f"a_{c}") for c in FACT_COLUMNS]
+    b_cols = [F.col(f"b.{c}").alias(f"b_{c}") for c in FACT_COLUMNS]
+    flat = both.select("id", F.col("a").isNotNull().alias("in_a"),
+                       F.col("b").isNotNull().alias("in_b"), *a_cols, *b_cols)
+    change = (F.when(~F.col("in_a") & F.col("in_b"), F.lit("added"))
+              .when(F.col("in_a") & ~F.col("in_b"), F.lit("removed"))
+              .when(F.col("in_a") & F.col("in_b") & rows_differ("a_", "b_", FACT_COLUMNS),
+                    F.lit("updated")))
+    return (flat.withColumn("change", change).where(F.col("change").isNotNull())
+            .select("id", "change",
                     F.col("a_comments").alias("old_comments"),
                     F.col("b_comments").alias("new_comments"),
                     F.col("a_modified").alias("old_modified"),

@@ -272,3 +272,19 @@ def test_approximations_within_bounds(spark):
         lo = delays[max(0, int((r["p"] - 0.01) * len(delays)) - 1)]
         hi = delays[min(len(delays) - 1, int((r["p"] + 0.01) * len(delays)))]
         assert lo <= r["delay_s"] <= hi
+
+
+def test_changes_between_loads_edges(spark):
+    from ledgerline.plans.current_state import changes_between_loads
+    log = ledger(spark, [(10, 0, t(1)), (20, 0, t(2)), (30, 1, t(3))])
+    rows = stage(spark, [(1, "a", None, 10, "x"), (1, "b", t(1), 20, "y"), (2, "c", None, 20, "z"),
+                         (3, "d", None, 10, "w")])
+
+    def run(a, b):
+        return sorted((r["id"], r["change"]) for r in changes_between_loads(rows, log, a, b).collect())
+
+    assert run(10, 20) == [(1, "updated"), (2, "added")]
+    assert run(20, 10) == [(1, "updated"), (2, "removed")]
+    assert run(10, 10) == []
+    assert run(30, 20) == [(1, "added"), (2, "added"), (3, "added")]
+    assert run(30, 30) == []
