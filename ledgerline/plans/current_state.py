@@ -251,19 +251,19 @@ def fact_audit_trail(stage_facts: DataFrame, load_log: DataFrame,
     """Every staged row of the chosen ids with its load's status and time.
 
     ``is_current`` marks the row the actual view selects for the id, and exact
-    copies of it.  ``ids=None`` audits every id.
+    copies of it: one window per id takes the committed row with the greatest
+    view order and compares every row with it, so the stage is shuffled once.
+    ``ids=None`` audits every id.
     """
     stage = stage_facts if ids is None else stage_facts.where(F.col("id").isin(list(ids)))
     rows = with_load_state(stage, load_log)
-    current = (actual_view(stage, load_log, ["id"])
-               .select(*[F.col(c).alias(f"c_{c}") for c in STAGE_FACT_COLUMNS])
-               .withColumn("_current", F.lit(True)))
-    cond = F.col("id") == F.col("c_id")
-    for c in STAGE_FACT_COLUMNS[1:]:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"c_{c}"))
-    return (rows.join(current, cond & (F.col("status") == "committed"), "left")
-            .select("id", "_load_id", "_row_id", "modified", "comments", "status", "load_time",
-                    F.coalesce(F.col("_current"), F.lit(False)).alias("is_current")))
+    committed = F.col("status") == "committed"
+    rank = F.when(committed, F.struct("load_time", "_load_id", "_row_id"))
+    whole = F.struct(*STAGE_FACT_COLUMNS)
+    per_id = Window.partitionBy("id")
+    chosen = F.max_by(whole, rank).over(per_id)
+    return rows.select("id", "_load_id", "_row_id", "modified", "comments", "status", "load_time",
+                       (committed & whole.eqNullSafe(chosen)).alias("is_current"))
 
 
 FACT_AUDIT_TRAIL_SQL = """
