@@ -22,9 +22,9 @@ MAX_BROADCAST_ROWS = 2_000_000
 HOT_KEY_SHARE = 0.01
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.count() <= max_rows:
+    if df.count() <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows):
         return F.broadcast(df)
     return df
 
@@ -35,14 +35,16 @@ HOT_SAMPLE_FRACTION = 0.01
 HOT_MIN_SAMPLED = 50
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
-             fraction: float = HOT_SAMPLE_FRACTION) -> list:
+def hot_keys(df: DataFrame, key: str, share: float | None = None,
+             fraction: float | None = None) -> list:
     """Keys estimated to hold more than ``share`` of the rows, from a sample.
 
     At most ``1 / share`` values come back.  The sample only decides how a
     join is split; every row still goes through one of the two branches, so
     a wrong estimate costs time, never rows.  Counts combine map-side.
     """
+    share = HOT_KEY_SHARE if share is None else share
+    fraction = HOT_SAMPLE_FRACTION if fraction is None else fraction
     sample = df.select(key).sample(fraction=fraction, seed=17)
     counts = sample.where(F.col(key).isNotNull()).groupBy(key).count()
     total = sample.count()
@@ -53,8 +55,8 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
 
 def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 how: str = "left", extra=None,
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                hot_share: float = HOT_KEY_SHARE) -> DataFrame:
+                max_broadcast_rows: int | None = None,
+                hot_share: float | None = None) -> DataFrame:
     """Join ``left`` to a lookup table ``right`` on one key column.
 
     ``right`` is broadcast when its size is checked to be small.  Otherwise hot
@@ -68,7 +70,8 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
         c = lhs[left_key] == rhs[right_key]
         return c if extra is None else c & extra(lhs, rhs)
 
-    if right.count() <= max_broadcast_rows:
+    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    if right.count() <= limit:
         small = F.broadcast(right)
         return left.join(small, cond(left, small), how)
     hot = hot_keys(left, left_key, hot_share)

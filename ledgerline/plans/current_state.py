@@ -251,19 +251,23 @@ def fact_audit_trail(stage_facts: DataFrame, load_log: DataFrame,
     """Every staged row of the chosen ids with its load's status and time.
 
     ``is_current`` marks the row the actual view selects for the id, and exact
-    copies of it: one window per id takes the committed row with the greatest
-    view order and compares every row with it, so the stage is shuffled once.
+    copies of it.  The visible row per id is a ``max_by`` under the view order,
+    combined map-side, so an id with a huge history never sits in one task;
+    rows are then matched to it through the hot-key-splitting lookup join.
     ``ids=None`` audits every id.
     """
     stage = stage_facts if ids is None else stage_facts.where(F.col("id").isin(list(ids)))
     rows = with_load_state(stage, load_log)
-    committed = F.col("status") == "committed"
-    rank = F.when(committed, F.struct("load_time", "_load_id", "_row_id"))
     whole = F.struct(*STAGE_FACT_COLUMNS)
-    per_id = Window.partitionBy("id")
-    chosen = F.max_by(whole, rank).over(per_id)
-    return rows.select("id", "_load_id", "_row_id", "modified", "comments", "status", "load_time",
-                       (committed & whole.eqNullSafe(chosen)).alias("is_current"))
+    rank = F.struct("load_time", "_load_id", "_row_id")
+    chosen = (committed_rows(stage, load_log).groupBy("id")
+              .agg(F.max_by(whole, rank).alias("_chosen"))
+              .select(F.col("id").alias("_cid"), "_chosen"))
+    marked = lookup_join(rows.withColumn("_whole", whole), chosen, "id", "_cid", "left")
+    current = (F.col("status") == "committed") & F.coalesce(
+        F.col("_whole").eqNullSafe(F.col("_chosen")), F.lit(False))
+    return marked.select("id", "_load_id", "_row_id", "modified", "comments", "status",
+                         "load_time", current.alias("is_current"))
 
 
 FACT_AUDIT_TRAIL_SQL = """

@@ -288,3 +288,21 @@ def test_changes_between_loads_edges(spark):
     assert run(10, 10) == []
     assert run(30, 20) == [(1, "added"), (2, "added"), (3, "added")]
     assert run(30, 30) == []
+
+
+def test_audit_trail_with_one_hot_id(spark, monkeypatch):
+    from ledgerline.plans.current_state import fact_audit_trail
+    # One id holds a third of the rows; force the split path of the lookup join.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "HOT_SAMPLE_FRACTION", 1.0)
+    log = ledger(spark, [(load, 0, t(load)) for load in range(1, 31)] + [(99, 1, t(40))])
+    rows = [(1, f"h{load}", None, load, f"r{n}") for load in range(1, 31) for n in range(10)]
+    rows += [(k, "c", None, 1 + k % 30, "a") for k in range(2, 602)]
+    rows += [(1, "late", None, 99, "zz")]
+    assert joins.hot_keys(stage(spark, rows), "id") == [1]
+    out = fact_audit_trail(stage(spark, rows), log).collect()
+    current = {r["id"]: (r["_load_id"], r["_row_id"]) for r in out if r["is_current"]}
+    assert current[1] == (30, "r9")
+    assert len(current) == 601
+    assert len(out) == len(rows)
+    assert not [r for r in out if r["_load_id"] == 99 and r["is_current"]]
