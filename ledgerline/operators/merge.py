@@ -6,11 +6,12 @@ these, write the result to a fresh location and commit a ledger row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.core import ts_lit
 from ledgerline.operators.current import latest_per_key
+from ledgerline.operators.history import with_neighbours
 from ledgerline.operators.ledger import committed_rows
 from ledgerline.operators.sampling import dense_index
 
@@ -111,9 +112,9 @@ def scd2_adopt(appended: DataFrame, load_log: DataFrame, snapshot: DataFrame,
     rows = (committed_rows(appended, load_log)
             .groupBy(*keys, *columns, "_load_id", "load_time")
             .agg(F.min("_row_id").alias("_row_id")))
-    order = Window.partitionBy(*keys).orderBy("load_time", "_load_id", "_row_id")
-    versions = (rows.withColumn("_next", F.lead("load_time").over(order))
-                .withColumn("_is_last", F.lead("_load_id").over(order).isNull()))
+    versions = (with_neighbours(rows, keys, ["load_time", "_load_id", "_row_id"], ["load_time"])
+                .withColumn("_next", F.col("_next_load_time"))
+                .withColumn("_is_last", ~F.col("_has_next")))
     snap = snapshot.select(*keys, *columns).dropDuplicates()
     base = versions.select(*keys, *columns, F.col("load_time").alias("_valid_from"),
                            F.col("_next").alias("_valid_to"), "_is_last")

@@ -76,23 +76,23 @@ def dense_index(df: DataFrame, order: list[str], name: str = "_idx") -> DataFram
     """
     spark = df.sparkSession
     parts = max(1, spark.sparkContext.defaultParallelism)
-    keys = list(order) + ["_input_pos"]
-    ranged = (df.withColumn("_input_pos", F.monotonically_increasing_id())
+    keys = list(order) + ["_dx_input"]
+    ranged = (df.withColumn("_dx_input", F.monotonically_increasing_id())
               .repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-              .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
-              .drop("_mid", "_input_pos")
+              .withColumn("_dx_mid", F.monotonically_increasing_id())
+              .withColumn("_dx_part", F.shiftright(F.col("_dx_mid"), 33))
+              .withColumn("_dx_pos", F.col("_dx_mid") - F.shiftleft(F.col("_dx_part"), 33))
+              .drop("_dx_mid", "_dx_input")
               .checkpoint(eager=True))
-    sizes = sorted((r[0], r[1]) for r in ranged.groupBy("_part").count().collect())
+    sizes = sorted((r[0], r[1]) for r in ranged.groupBy("_dx_part").count().collect())
     offsets, running = [], 0
     for part, count in sizes:
         offsets.append((int(part), running))
         running += count
-    table = spark.createDataFrame(offsets or [(0, 0)], "_part bigint, _offset bigint")
-    return (ranged.join(F.broadcast(table), "_part")
-            .withColumn(name, F.col("_offset") + F.col("_pos"))
-            .drop("_part", "_pos", "_offset"))
+    table = spark.createDataFrame(offsets or [(0, 0)], "_dx_part bigint, _dx_offset bigint")
+    return (ranged.join(F.broadcast(table), "_dx_part")
+            .withColumn(name, F.col("_dx_offset") + F.col("_dx_pos"))
+            .drop("_dx_part", "_dx_pos", "_dx_offset"))
 
 
 def assign_foreign_keys(df: DataFrame, parent_keys: DataFrame, column: str,

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.core import rows_differ, ts_lit
 from ledgerline.operators.current import actual_view, view_order, latest_per_key, state_after
-from ledgerline.operators.joins import lookup_join
+from ledgerline.operators.history import run_starts, with_neighbours
+from ledgerline.operators.joins import hot_keys, lookup_join
 from ledgerline.operators.ledger import committed_rows, load_time_of, with_load_state
 from ledgerline.plans.params import (
     LAST_LOAD_SQL, LOADS_CTE, MIDDLE_LOAD_SQL, last_committed_load, middle_committed_load,
@@ -301,17 +302,18 @@ def fact_audit_trail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # history_to_validity_intervals
 
-def _version_starts(stage_facts: DataFrame, load_log: DataFrame):
-    """Committed rows that start a version, plus the window that orders an id's rows."""
+HISTORY_ORDER = ["load_time", "_load_id", "_row_id"]
+
+
+def _version_starts(stage_facts: DataFrame, load_log: DataFrame) -> tuple[DataFrame, bool]:
+    """Committed rows that start a version (``_first`` marks an id's first row).
+
+    Also returns which plan the neighbour lookups use (see
+    ``operators.history``): windows, or positions when an id is hot.
+    """
     rows = committed_rows(stage_facts, load_log)
-    order = Window.partitionBy("id").orderBy("load_time", "_load_id", "_row_id")
-    first = F.row_number().over(order) == 1
-    changed = first
-    for c in FACT_COLUMNS:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(order))
-    starts = (rows.withColumn("_starts", changed).withColumn("_first", first)
-              .where("_starts"))
-    return starts, order
+    by_position = bool(hot_keys(rows, "id"))
+    return run_starts(rows, ["id"], HISTORY_ORDER, FACT_COLUMNS, by_position), by_position
 
 
 def history_to_validity_intervals(stage_facts: DataFrame, load_log: DataFrame) -> DataFrame:
@@ -319,12 +321,12 @@ def history_to_validity_intervals(stage_facts: DataFrame, load_log: DataFrame) -
 
     Rows of one id in load order; consecutive rows with equal business
     columns are one version, and a value that returns after a change is a new
-    version.  Both windows share the id partitioning, so there is one shuffle.
+    version.  A version ends at the load time of the id's next version.
     """
-    starts, order = _version_starts(stage_facts, load_log)
-    return starts.select(
-        "id", *FACT_COLUMNS, F.col("load_time").alias("valid_from"),
-        F.lead("load_time").over(order).alias("valid_to"))
+    starts, by_position = _version_starts(stage_facts, load_log)
+    ends = with_neighbours(starts, ["id"], HISTORY_ORDER, ["load_time"], by_position)
+    return ends.select("id", *FACT_COLUMNS, F.col("load_time").alias("valid_from"),
+                       F.col("_next_load_time").alias("valid_to"))
 
 
 def versions_opened_per_load(stage_facts: DataFrame, load_log: DataFrame) -> DataFrame:

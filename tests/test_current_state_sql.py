@@ -35,3 +35,20 @@ def test_matches_sql(spark, folder, job, sql):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     con = duck_connection(tables_dir)
     assert_same(job(spark, tables_dir), con, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_position_plan_matches_sql(spark, monkeypatch, folder):
+    # Treat every id as hot, so neighbours come from positions, not windows.
+    from ledgerline.operators import joins
+    from ledgerline.plans import loads
+    monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.0)
+    monkeypatch.setattr(joins, "HOT_MIN_SAMPLED", 0)
+    monkeypatch.setattr(joins, "HOT_SAMPLE_FRACTION", 1.0)
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    con = duck_connection(tables_dir)
+    assert_same(cs.history_to_validity_intervals_job(spark, tables_dir), con,
+                cs.HISTORY_TO_VALIDITY_INTERVALS_SQL)
+    assert_same(cs.versions_opened_per_load_job(spark, tables_dir), con,
+                cs.VERSIONS_OPENED_PER_LOAD_SQL)
+    assert_same(loads.scd2_adopt_appended_job(spark, tables_dir), con, loads.SCD2_ADOPT_RETIRE_SQL)

@@ -306,3 +306,28 @@ def test_audit_trail_with_one_hot_id(spark, monkeypatch):
     assert len(current) == 601
     assert len(out) == len(rows)
     assert not [r for r in out if r["_load_id"] == 99 and r["is_current"]]
+
+
+@pytest.mark.parametrize("by_position", [False, True])
+def test_neighbours_both_plans_agree(spark, by_position):
+    from ledgerline.operators.history import run_starts, with_neighbours
+    rnd = random.Random(21)
+    # Key 1 has a long history (a third of the rows); values repeat and return.
+    rows = [(1, i, rnd.choice("aab")) for i in range(60)]
+    rows += [(k, i, rnd.choice("ab")) for k in range(2, 32) for i in range(rnd.randint(1, 4))]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, v string").repartition(3)
+    nb = {(r["k"], r["t"]): (r["_prev_v"], r["_next_v"], r["_has_prev"], r["_has_next"])
+          for r in with_neighbours(df, ["k"], ["t"], ["v"], by_position).collect()}
+    starts = sorted((r["k"], r["t"], r["_first"]) for r in
+                    run_starts(df, ["k"], ["t"], ["v"], by_position).collect())
+    want_nb, want_starts = {}, []
+    for k in sorted({r[0] for r in rows}):
+        seq = sorted((t_, v) for kk, t_, v in rows if kk == k)
+        for i, (t_, v) in enumerate(seq):
+            prev = seq[i - 1][1] if i else None
+            nxt = seq[i + 1][1] if i + 1 < len(seq) else None
+            want_nb[(k, t_)] = (prev, nxt, i > 0, i + 1 < len(seq))
+            if i == 0 or prev != v:
+                want_starts.append((k, t_, i == 0))
+    assert nb == want_nb
+    assert starts == sorted(want_starts)
