@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import lookup_join, union_all
+from ledgerline.operators.joins import hot_keys, lookup_join, union_all
+from ledgerline.operators.sampling import dense_index
 from ledgerline.operators.ledger import committed_rows
 from ledgerline.session import fresh_dir
 from ledgerline.sources.schemas import STAGE_FACTS
@@ -119,15 +120,47 @@ def stage_exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFram
 # --------------------------------------------------------------------------
 # scd2_integrity_check
 
-def scd2_integrity_check(history: DataFrame, key: str = "dict_id") -> DataFrame:
+def _overlaps_by_sweep(events: DataFrame, key: str) -> DataFrame:
+    """Per key, the open intervals at each start, summed (one window per key)."""
+    sweep = Window.partitionBy(key).orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    delta = F.when(F.col("kind") == 1, 1).otherwise(-1)
+    active = events.withColumn("active", F.coalesce(F.sum(delta).over(sweep), F.lit(0)))
+    return (active.where(F.col("kind") == 1).groupBy(key)
+            .agg(F.sum("active").cast("bigint").alias("count")))
+
+
+def _overlaps_by_position(events: DataFrame, key: str) -> DataFrame:
+    """The same count from global positions, with no per-key window.
+
+    With events ordered by (key, time, ends first), a start's position among
+    all events minus its position among starts is the number of ends before
+    it.  Within a key, the pairs that do not overlap are exactly those where
+    one interval ends at or before the other starts, counted once at the
+    later start; so ``overlaps = C(n, 2) - sum(ends before - ends before the
+    key's first start)``.  Positions come from distributed dense indexes and
+    the sums combine map-side, so one key's many intervals spread over tasks.
+    """
+    order = [key, "t", "kind"]
+    everything = dense_index(events, order, "_p_all")
+    starts = dense_index(everything.where(F.col("kind") == 1), order + ["_p_all"], "_p_start")
+    ends_before = F.col("_p_all") - F.col("_p_start")
+    per_key = starts.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
+                                      F.sum(ends_before).alias("s"),
+                                      F.min(ends_before).alias("m"))
+    pairs = F.col("n") * (F.col("n") - 1) / 2 - (F.col("s") - F.col("n") * F.col("m"))
+    return per_key.select(key, pairs.cast("bigint").alias("count"))
+
+
+def scd2_integrity_check(history: DataFrame, key: str = "dict_id",
+                         by_position: bool | None = None) -> DataFrame:
     """Broken intervals of a type-2 history, per key and problem.
 
     'multiple_open': open rows of a key, when more than one.  'bad_interval':
     rows with ``_valid_to <= _valid_from``.  'overlap': unordered pairs of a
     key's rows whose ``[_valid_from, _valid_to)`` share a point.  Pairs are
-    counted without being formed: a sweep over start (+1) and end (-1) events,
-    ends first at equal times, adds the number of open intervals at each
-    start.
+    counted without being formed, from start (+1) and end (-1) events with
+    ends first at equal times: by a sweep per key, or, when a sample finds a
+    hot key, from global positions (see ``_overlaps_by_position``).
     """
     counts = history.groupBy(key).agg(
         F.count_if(F.col("_valid_to").isNull()).alias("open_rows"),
@@ -141,13 +174,11 @@ def scd2_integrity_check(history: DataFrame, key: str = "dict_id") -> DataFrame:
     starts = proper.select(key, F.col("_valid_from").alias("t"), F.lit(1).alias("kind"))
     ends = (proper.where(F.col("_valid_to").isNotNull())
             .select(key, F.col("_valid_to").alias("t"), F.lit(0).alias("kind")))
-    events = starts.unionByName(ends).withColumn("delta", F.when(F.col("kind") == 1, 1).otherwise(-1))
-    sweep = Window.partitionBy(key).orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    active = events.withColumn("active", F.coalesce(F.sum("delta").over(sweep), F.lit(0)))
-    overlap = (active.where(F.col("kind") == 1).groupBy(key)
-               .agg(F.sum("active").cast("bigint").alias("count"))
-               .where(F.col("count") > 0)
-               .select(key, F.lit("overlap").alias("problem"), "count"))
+    events = starts.unionByName(ends)
+    if by_position is None:
+        by_position = bool(hot_keys(proper, key))
+    found = _overlaps_by_position(events, key) if by_position else _overlaps_by_sweep(events, key)
+    overlap = found.where(F.col("count") > 0).select(key, F.lit("overlap").alias("problem"), "count")
     return union_all([multiple_open, overlap, bad])
 
 

@@ -157,8 +157,10 @@ def test_scd2_change_delete_revert(spark):
     assert empty.where("_valid_to IS NULL").count() == 0
 
 
-def test_scd2_overlap_count_matches_pairs(spark):
-    rnd = random.Random(11)
+@pytest.mark.parametrize("by_position", [False, True])
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_scd2_overlap_count_matches_pairs(spark, by_position, seed):
+    rnd = random.Random(seed)
     rows = []
     for key in range(6):
         for _ in range(rnd.randint(1, 7)):
@@ -167,7 +169,7 @@ def test_scd2_overlap_count_matches_pairs(spark):
             rows.append((key, "v", 1, t(start), None if end is None else t(end)))
     rows.append(rows[0])  # a row repeated in full counts twice
     got = {(r["dict_id"], r["problem"]): r["count"]
-           for r in scd2_integrity_check(_hist(spark, rows)).collect()}
+           for r in scd2_integrity_check(_hist(spark, rows), by_position=by_position).collect()}
     want = {}
     for key in range(6):
         mine = [r for r in rows if r[0] == key]
