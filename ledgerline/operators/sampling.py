@@ -75,7 +75,8 @@ def dense_index(df: DataFrame, order: list[str], name: str = "_idx") -> DataFram
     renumber them.
     """
     spark = df.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
+    parts = max(1, spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = list(order) + ["_dx_input"]
     ranged = (df.withColumn("_dx_input", F.monotonically_increasing_id())
               .repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
