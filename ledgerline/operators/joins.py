@@ -22,9 +22,14 @@ MAX_BROADCAST_ROWS = 2_000_000
 HOT_KEY_SHARE = 0.01
 
 
+def _at_most(df: DataFrame, n: int) -> bool:
+    """Whether ``df`` has at most ``n`` rows, reading no more than ``n + 1``."""
+    return df.limit(n + 1).count() <= n
+
+
 def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.count() <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows):
+    if _at_most(df, MAX_BROADCAST_ROWS if max_rows is None else max_rows):
         return F.broadcast(df)
     return df
 
@@ -71,7 +76,7 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
         return c if extra is None else c & extra(lhs, rhs)
 
     limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    if right.count() <= limit:
+    if _at_most(right, limit):
         small = F.broadcast(right)
         return left.join(small, cond(left, small), how)
     hot = hot_keys(left, left_key, hot_share)

@@ -89,3 +89,10 @@ def test_feed_validation_stream_matches_sql(spark):
     con = duck_connection(tables_dir)
     assert_same(feed_validation.stream_feed_validation_job(spark, tables_dir), con,
                 FEED_VALIDATION_SQL)
+
+
+def test_incremental_stream_matches_sql_on_odd_tables(spark):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    con = duck_connection(tables_dir)
+    assert_same(incremental.stream_incremental_append_job(spark, tables_dir), con,
+                incremental.STREAM_INCREMENTAL_APPEND_SQL)
