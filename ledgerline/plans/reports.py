@@ -9,13 +9,15 @@ only one-row results (a cursor value) reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.core import micros_between, ts_lit
 from ledgerline.operators.current import actual_view
 from ledgerline.operators.joins import checked_broadcast, union_all
-from ledgerline.operators.ledger import committed_loads, committed_rows, load_states_snapshot
+from ledgerline.operators.ledger import (
+    committed_loads, committed_loads_snapshot, committed_rows, load_states_snapshot,
+)
 from ledgerline.plans.current_state import ACTUAL_DICT1_SQL, ACTUAL_FACTS_SQL
 from ledgerline.plans.params import LOADS_CTE
 from ledgerline.sources.schemas import FACT_COLUMNS
@@ -641,3 +643,34 @@ WHERE f.modified IS NULL AND NOT EXISTS (
 def never_loaded_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return never_loaded_rows(t["src_facts"], t["stage_facts"], t["load_log"])
+
+
+# --------------------------------------------------------------------------
+# load_gap_report
+
+def load_gap_report(load_log: DataFrame) -> DataFrame:
+    """Time between consecutive completed loads, in completion order.
+
+    Loads run about daily, so a long gap marks a missed run and a tiny one a
+    rerun.  The order runs over the committed-load snapshot (one row per
+    load, metadata), so the window over all loads reads only that.
+    """
+    loads = committed_loads_snapshot(load_log)
+    order = Window.orderBy("load_time", "load_id")
+    previous = F.lag("load_time").over(order)
+    return loads.select(
+        "load_id", "load_time", F.lag("load_id").over(order).alias("previous_load_id"),
+        (micros_between(F.col("load_time"), previous) / F.lit(1_000_000.0)).alias("gap_s"))
+
+
+LOAD_GAP_REPORT_SQL = f"""
+WITH {LOADS_CTE}
+SELECT load_id, load_time,
+  lag(load_id) OVER w AS previous_load_id,
+  date_diff('microsecond', lag(load_time) OVER w, load_time) / 1000000.0 AS gap_s
+FROM loads WINDOW w AS (ORDER BY load_time, load_id)
+"""
+
+
+def load_gap_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_gap_report(Tables(spark, tables_dir)["load_log"])

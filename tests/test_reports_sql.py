@@ -18,6 +18,7 @@ CASES = [
     (reports.uncommitted_rows_report_job, reports.UNCOMMITTED_ROWS_REPORT_SQL),
     (reports.ledger_anomalies_job, reports.LEDGER_ANOMALIES_SQL),
     (reports.schema_version_history_job, reports.SCHEMA_VERSION_HISTORY_SQL),
+    (reports.load_gap_report_job, reports.LOAD_GAP_REPORT_SQL),
     (reports.versions_per_key_job, reports.VERSIONS_PER_KEY_SQL),
     (reports.update_batch_sizes_job, reports.UPDATE_BATCH_SIZES_SQL),
     (reports.stage_lag_report_job, reports.STAGE_LAG_REPORT_SQL),
