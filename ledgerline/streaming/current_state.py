@@ -44,6 +44,10 @@ def fold_batch(state: StageDataset, batch: DataFrame, load_log: DataFrame, keys:
     """Fold one batch of stage rows into the current state and commit it."""
     loads = committed_loads_snapshot(load_log)
     incoming = batch.select(*STAGE_FACTS.fieldNames()).unionByName(state.table("pending"))
+    if incoming.isEmpty():
+        # Nothing new and nothing waiting: record the batch, keep the state as is.
+        state.commit(load_id, at, [])
+        return
     joined = incoming.join(loads, incoming["_load_id"] == loads["load_id"], "left")
     ready = joined.where(F.col("load_id").isNotNull()).drop("load_id")
     waiting = joined.where(F.col("load_id").isNull()).drop("load_id", "load_time").dropDuplicates()
