@@ -22,7 +22,12 @@ STARTED = 1
 # larger ones are joined as ordinary (shuffled) tables.
 MAX_SNAPSHOT_LOADS = 1_000_000
 
-_snapshots: dict[tuple[int, str], tuple[DataFrame, DataFrame]] = {}
+# Up to this many committed loads, readers also filter the stage by the load
+# ids themselves, so a table partitioned by ``_load_id`` skips the partitions
+# of unfinished loads and Parquet row groups are skipped by statistics.
+MAX_PRUNING_IDS = 10_000
+
+_snapshots: dict[tuple[int, str], tuple[DataFrame, DataFrame, list | None]] = {}
 
 
 def _snapshot(load_log: DataFrame, kind: str, build) -> DataFrame:
@@ -33,20 +38,26 @@ def _snapshot(load_log: DataFrame, kind: str, build) -> DataFrame:
     ``MAX_SNAPSHOT_LOADS`` and returned as a local relation marked for
     broadcast.  Beyond the bound the distributed frame is returned as is.
     """
+    return _snapshot_entry(load_log, kind, build)[0]
+
+
+def _snapshot_entry(load_log: DataFrame, kind: str, build) -> tuple[DataFrame, list | None]:
+    """The snapshot frame and, when it is small, its load ids."""
     key = (id(load_log), kind)
     hit = _snapshots.get(key)
     if hit is not None and hit[0] is load_log:
-        return hit[1]
+        return hit[1], hit[2]
     frame = build(load_log)
     rows = frame.limit(MAX_SNAPSHOT_LOADS + 1).collect()
     if len(rows) > MAX_SNAPSHOT_LOADS:
-        result = frame
+        result, ids = frame, None
     else:
         result = F.broadcast(load_log.sparkSession.createDataFrame(rows, frame.schema))
+        ids = [r["load_id"] for r in rows]
     if len(_snapshots) > 256:
         _snapshots.clear()
-    _snapshots[key] = (load_log, result)
-    return result
+    _snapshots[key] = (load_log, result, ids)
+    return result, ids
 
 
 def committed_loads(load_log: DataFrame) -> DataFrame:
@@ -80,7 +91,10 @@ def committed_rows(stage: DataFrame, load_log: DataFrame,
     ``loads`` may pass a narrowed ``committed_loads`` frame instead (the
     caller decides whether it is broadcast).
     """
-    loads = _snapshot(load_log, "committed", committed_loads) if loads is None else loads
+    if loads is None:
+        loads, ids = _snapshot_entry(load_log, "committed", committed_loads)
+        if ids is not None and len(ids) <= MAX_PRUNING_IDS:
+            stage = stage.where(F.col("_load_id").isin(ids))
     return (stage.join(loads, stage["_load_id"] == loads["load_id"], "inner")
             .drop("load_id"))
 
