@@ -20,12 +20,11 @@ from ledgerline.llm.tables import saved
 SPACES = r"\x20\x09-\x0D"
 WINDOW = 5
 
-# What rules may test; every feature is a ratio or count over the whole text.
+# What rules may test: signs of junk as shares of the whole text.  Plain length is
+# left to the base limits, since good texts of some languages have longer words.
 FEATURES = {
-    "n_words": "cast(n_words as double)",
-    "word_length": "word_chars / greatest(n_words, 1)",
     "symbols_per_word": "n_symbols / greatest(n_words, 1)",
-    "dup_lines": "cast(n_dup_lines as double)",
+    "dup_lines_per_word": "n_dup_lines / greatest(n_words, 1)",
     "repeat_share": "n_repeat_words / greatest(n_words, 1)",
     "marks_per_word": "n_marks / greatest(n_words, 1)",
 }
@@ -187,7 +186,7 @@ def _grow(rows: DataFrame, cuts: dict[str, list[float]], max_conditions: int) ->
         by: dict[str, dict[int, tuple[int, int]]] = {f: {} for f in FEATURES}
         for c in counts:
             by[c["f"]][c["b"]] = (c["bad"], c["good"])
-        bad, good = (sum(x[i] for x in by["n_words"].values()) for i in (0, 1))
+        bad, good = (sum(x[i] for x in by["repeat_share"].values()) for i in (0, 1))
         if not bad or not good:
             break
         best, most = None, 1e-9
