@@ -18,7 +18,7 @@ from ledgerline.llm.spans import SPACE, blocks, byte_table, span_hashes
 
 VOCABULARY = "byte_bpe_50k.json"
 # Pieces whose ids a worker remembers; beyond it, the memory starts afresh.
-MAX_REMEMBERED = 2_000_000
+MAX_REMEMBERED = 1_000_000
 
 LETTER = byte_table(bytes([*range(65, 91), *range(97, 123)]))
 MARK = byte_table(bytes(b for b in range(33, 127) if not chr(b).isalnum()))
