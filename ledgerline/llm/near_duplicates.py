@@ -122,13 +122,15 @@ def full_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
                                T.StructField("shingles", T.ArrayType(T.LongType()))]))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets have a Jaccard similarity of ``min_percent`` or more."""
+def compared(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` with the Jaccard distance of their sets, and if that is a link."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").where(
-        100 * both >= min_percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+    either = F.size("of_a") + F.size("of_b") - both
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", (1 - both / either).alias("distance"),
+        (100 * both >= min_percent * either).alias("linked"))
 
 
 def _united(batches):
@@ -226,11 +228,20 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
             pairs = named.join(pivots, "v").select("rep", "n", "component", F.col("p.rep").alias(
                 "rep_b"), F.col("p.n").alias("n_b"), F.col("p.component").alias("component_b"))
         else:
-            # The rest: pairs between different groups of one bucket.
-            other = named.select("v", *[F.col(c).alias(f"{c}_b") for c in ("rep", "n", "component")])
-            pairs = named.join(other, "v").where("component < component_b")
-        pairs = pairs.where((F.col("component") != F.col("component_b")) & (
-            100 * F.least("n", "n_b") >= min_percent * F.greatest("n", "n_b"))).select(
+            # The rest: pairs between different groups of one bucket.  All members were
+            # compared with the first pivot.  Jaccard distance is a metric, so two sets can't
+            # be closer than their distances from the pivot differ.
+            pair = (F.least("rep", "first") == F.col("a")) & (F.greatest("rep", "first") == F.col("b"))
+            named = saved(named.join(first_pivots, "v").join(from_pivot, pair, "left").select(
+                "v", "rep", "n", "component", F.coalesce("distance", F.lit(0.0)).alias("d")),
+                "pivot-distances")
+            other = named.select("v", *[F.col(c).alias(f"{c}_b")
+                                        for c in ("rep", "n", "component", "d")])
+            pairs = named.join(other, "v").where((F.col("component") < F.col("component_b")) & (
+                F.abs(F.col("d") - F.col("d_b")) <= 1 - min_percent / 100 + 1e-9) & (
+                100 * F.least("n", "n_b") >= min_percent * F.greatest("n", "n_b")))
+        pairs = pairs.where((F.col("component") != F.col("component_b")) & (F.lit(not round_) | (
+            100 * F.least("n", "n_b") >= min_percent * F.greatest("n", "n_b")))).select(
             F.least("rep", "rep_b").alias("a"), F.greatest("rep", "rep_b").alias("b")).distinct()
         pairs = saved(pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs, "pairs")
         if not pairs.limit(1).count():
@@ -238,7 +249,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                 break
             continue
         tested = tested.union(pairs) if tested else pairs
-        new = saved(confirmed(pairs, sets, min_percent), "links")
+        new = saved(compared(pairs, sets, min_percent), "compared")
+        if not round_:
+            first_pivots = members.groupBy("v").agg(F.min("rep").alias("first"))
+            from_pivot = new.select("a", "b", "distance")
+        new = new.where("linked").select("a", "b")
         links = links.union(new) if links else new
         if new.limit(1).count():
             groups = components(links)
