@@ -49,13 +49,16 @@ def line_words(texts: pa.Array):
         yield row, words, np.cumsum(new) - 1, doc[new], number[new]
 
 
-def word_counts(docs: DataFrame, text: str) -> np.ndarray:
-    """How often words occur by hash, up to 255: ``2 ** COUNT_BITS`` bytes."""
+def counted(frame: DataFrame, words_of) -> np.ndarray:
+    """How often words occur by hash, up to 255: ``2 ** COUNT_BITS`` bytes for any input.
+
+    ``frame`` has one column; ``words_of`` gives the arrays of words in a batch of it.
+    """
 
     def count(batches):
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            for _, words, *_ in line_words(batch.column(0)):
+            for words in words_of(batch.column(0)):
                 counts += np.bincount(words >> np.uint32(32 - COUNT_BITS), minlength=len(counts))
         parts = np.minimum(counts, 255).astype(np.uint8).reshape(-1, CHUNK)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(
@@ -72,12 +75,45 @@ def word_counts(docs: DataFrame, text: str) -> np.ndarray:
 
     table = np.zeros(1 << COUNT_BITS, np.uint8)
     schema = "chunk long, counts binary"
-    for r in docs.select(F.col(f"`{text}`").cast("string")).mapInArrow(count, schema).groupBy(
-            "chunk").applyInArrow(add, schema).collect():  # 64 rows of 64 KB for any corpus
+    for r in frame.mapInArrow(count, schema).groupBy("chunk").applyInArrow(
+            add, schema).collect():  # 64 rows of 64 KB for any corpus
         table[r["chunk"] * CHUNK:(r["chunk"] + 1) * CHUNK] = np.frombuffer(r["counts"], np.uint8)
     return table
 
 
+def shared_postings(sets: DataFrame) -> DataFrame:
+    """``at``, ``n``, ``i`` and ``word``: the prefix words that more than one set has.
+
+    A word that only one prefix holds cannot lead to a match, and most rare words
+    are such; they are left out before anything is shuffled.
+    """
+    def words_of(prefixes: pa.Array):
+        words = np.asarray(prefixes.flatten()).view(np.uint32)
+        yield words[words != 0]
+
+    shared = sets.sparkSession.sparkContext.broadcast(counted(sets.select("prefix"), words_of))
+
+    def post(batches):
+        counts = shared.value
+        for batch in batches:
+            prefixes = batch.column(3)
+            at = np.asarray(prefixes.offsets)
+            words = np.asarray(prefixes.flatten()).view(np.uint32)
+            at = at - at[0]
+            row = np.repeat(np.arange(len(at) - 1), np.diff(at))
+            good = np.flatnonzero((words != 0) & (counts[words >> np.uint32(32 - COUNT_BITS)] > 1))
+            row = row[good]
+            yield pa.RecordBatch.from_arrays([
+                *[batch.column(i).take(pa.array(row)) for i in range(3)],
+                pa.array(good - at[row]), pa.array(words[good].view(np.int32))],
+                ["key", "line", "n", "i", "word"])
+
+    kind = sets.schema["at"].dataType["key"].dataType.simpleString()
+    return sets.where(F.size("prefix") > 0).select("at.key", "at.line", "n", "prefix").mapInArrow(
+        post, f"key {kind}, line long, n long, i long, word int").select(
+        F.struct("key", "line").alias("at"), "n", "i", "word")
+
+
 def line_sets(docs: DataFrame, key: str, text: str, min_words: int, min_percent: int) -> DataFrame:
     """The lines of at least ``min_words`` different words.
 
@@ -85,7 +121,9 @@ def line_sets(docs: DataFrame, key: str, text: str, min_words: int, min_percent:
     the set, ``prefix`` (its rarest words; 0 where no other line has the word)
     and ``words`` (the whole set, or empty if the prefix rules out any match).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(word_counts(docs, text))
+    shared = docs.sparkSession.sparkContext.broadcast(counted(
+        docs.select(F.col(f"`{text}`").cast("string")),
+        lambda texts: (found[1] for found in line_words(texts))))
 
     def lists(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
         ends = np.cumsum(sizes)
@@ -155,8 +193,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # Equal sets are one set, found where it occurs first.
     sets = saved(lines.groupBy(*digest).agg(F.min("at").alias("at"), F.first("prefix").alias(
         "prefix"), F.first("words").alias("words")), "distinct-line-sets")
-    postings = sets.where(F.size("prefix") > 0).select(
-        "at", "n", F.posexplode("prefix").alias("i", "word")).where("word != 0")
+    postings = saved(shared_postings(sets), "line-postings")
     # A match needs this many common words, and so many must be left from the shared one on.
     possible = (100 * F.least("n", "m") >= min_percent * F.greatest("n", "m")) & (
         (100 + min_percent) * F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))

@@ -22,7 +22,7 @@ from ledgerline.llm.tables import saved
 
 BITS = 18
 WORD = byte_table(bytes([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]))
-ALPHA, BETA, L1, L2 = 0.1, 1.0, 8.0, 0.01
+ALPHA, BETA, L1, L2 = 0.3, 1.0, 8.0, 0.01
 CHUNK = 1 << 14
 
 
