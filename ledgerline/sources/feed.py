@@ -38,8 +38,17 @@ def trimmed(payload: Column) -> Column:
 
 
 def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``_v`` (the parsed payload, NULL if not JSON) and ``_is_object``."""
-    parsed = df.withColumn("_v", F.try_parse_json(trimmed(F.col(payload))))
+    """Add ``_v`` (the parsed payload, NULL if not JSON) and ``_is_object``.
+
+    The JSON parser stops after the first value, so the payload is parsed as the
+    first of two array items.  Text after it breaks the array, or moves the
+    second item, which holds the payload's hash, from its place.
+    """
+    text = trimmed(F.col(payload))
+    mark = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    parsed = df.withColumn("_v", F.when(F.try_variant_get(pair, "$[1]", "string") == mark,
+                                        F.variant_get(pair, "$[0]", "variant")))
     return parsed.withColumn(
         "_is_object", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"),
                                  F.lit(False)))

@@ -21,19 +21,19 @@ def run_available(stream: DataFrame, handler, checkpoint: str, name: str) -> Non
         raise query.exception()
 
 
-def file_stream(spark, schema, folder: str, pattern: str = "*") -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``pattern``.
+def file_stream(spark, schema, path: str, max_files: int | None = None) -> DataFrame:
+    """A stream of the Parquet files of a table: a folder of part files, or one file.
 
-    One file per micro-batch; files added to the folder later are picked up
-    by the next run from the checkpoint.
+    Files added to a folder later are picked up by the next run from the
+    checkpoint.  ``max_files`` bounds the files of one micro-batch; by default a
+    run takes all that are there.
     """
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", pattern).parquet(folder))
-
-
-def split_table_path(path: str) -> tuple[str, str]:
-    """``(folder, file pattern)`` for a table given as a folder or as one file."""
-    if path.endswith(".parquet"):
-        folder, _, name = path.rstrip("/").rpartition("/")
-        return folder, name
-    return path, "*"
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(where) and files.getFileStatus(where).isDirectory():
+        return reader.parquet(path)
+    # A stream reads folders, so a single file is its folder and a name to match.
+    return reader.option("pathGlobFilter", where.getName()).parquet(where.getParent().toString())

@@ -29,7 +29,7 @@ from ledgerline.plans.params import next_load
 from ledgerline.session import fresh_dir
 from ledgerline.sources.schemas import LOAD_LOG, STAGE_FACTS
 from ledgerline.sources.tables import Tables
-from ledgerline.streaming import file_stream, run_available, split_table_path
+from ledgerline.streaming import file_stream, run_available
 
 CURRENT = T.StructType(STAGE_FACTS.fields + [T.StructField("load_time", T.TimestampNTZType())])
 
@@ -60,27 +60,33 @@ def fold_batch(state: StageDataset, batch: DataFrame, load_log: DataFrame, keys:
     state.commit(load_id, at, writes)
 
 
+# Each batch has its own load id; the ids up to the next batch's are for the closing
+# steps of runs, so that a later batch is neither taken for done nor dated earlier.
+IDS_PER_BATCH = 1000
+
+
 def stream_current_state(spark: SparkSession, stage_path: str, ledger_path: str,
                          state: StageDataset, base_load_id: int, at: dt.datetime,
                          checkpoint: str, keys: list[str] | None = None) -> DataFrame:
     """Run the stream over everything available, settle, and return the state."""
     keys = keys or ["id"]
-    stream = file_stream(spark, STAGE_FACTS, *split_table_path(stage_path))
+    stream = file_stream(spark, STAGE_FACTS, stage_path)
 
     def ledger() -> DataFrame:
         return read_table_at(spark, ledger_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_id = int(base_load_id) + int(batch_id)
+        load_id = int(base_load_id) + int(batch_id) * IDS_PER_BATCH
         if load_id in state.committed_load_ids():
             return
         fold_batch(state, batch, ledger(), keys, load_id,
-                   at + dt.timedelta(microseconds=int(batch_id)))
+                   at + dt.timedelta(microseconds=load_id - int(base_load_id)))
 
     run_available(stream, handle, checkpoint, "current_state")
     settle_id = max(state.committed_load_ids() | {int(base_load_id) - 1}) + 1
     empty = spark.createDataFrame([], STAGE_FACTS)
-    fold_batch(state, empty, ledger(), keys, settle_id, at + dt.timedelta(seconds=1))
+    fold_batch(state, empty, ledger(), keys, settle_id,
+               at + dt.timedelta(microseconds=settle_id - int(base_load_id)))
     return state.table("current").drop("load_time")
 
 

@@ -19,7 +19,7 @@ from ledgerline.session import fresh_dir
 from ledgerline.sources.feed import RESOURCE_COLUMNS, schema_of, typed_rows
 from ledgerline.sources.schemas import RAW_FEED
 from ledgerline.sources.tables import Tables
-from ledgerline.streaming import file_stream, run_available, split_table_path
+from ledgerline.streaming import file_stream, run_available
 
 OUTCOMES = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("resource", T.StringType()),
@@ -29,7 +29,7 @@ OUTCOMES = T.StructType([
 def stream_feed_validation(spark: SparkSession, feed_path: str, out: str,
                            checkpoint: str) -> DataFrame:
     """Validate every message of the feed; return one outcome row per message."""
-    stream = file_stream(spark, RAW_FEED, *split_table_path(feed_path))
+    stream = file_stream(spark, RAW_FEED, feed_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = validate_messages(batch).persist()

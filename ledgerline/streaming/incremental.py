@@ -24,7 +24,7 @@ from ledgerline.plans.params import next_load
 from ledgerline.session import fresh_dir
 from ledgerline.sources.schemas import SRC_FACTS, STAGE_FACTS
 from ledgerline.sources.tables import Tables
-from ledgerline.streaming import file_stream, run_available, split_table_path
+from ledgerline.streaming import file_stream, run_available
 
 
 def stream_incremental_append(spark: SparkSession, source_path: str, ds: StageDataset,
@@ -32,7 +32,7 @@ def stream_incremental_append(spark: SparkSession, source_path: str, ds: StageDa
                               table: str = "stage_facts", keys: tuple[str, ...] = ("id",),
                               cursor: str = "modified") -> None:
     """Append every changed source version to ``table`` exactly once."""
-    source = file_stream(spark, SRC_FACTS, *split_table_path(source_path))
+    source = file_stream(spark, SRC_FACTS, source_path)
     changes = source.where(F.col(cursor).isNotNull())
     join_keys = list(keys) + [cursor]
 
