@@ -60,7 +60,8 @@ def test_packing_no_documents(spark):
 def test_plan_meets_demand_with_little_padding(n):
     demand = np.bincount(np.random.default_rng(n).integers(1, 129, n), minlength=129)
     held = np.zeros(129, int)
-    for pattern, times in plan := plan_sequences(demand):
+    plan = plan_sequences(demand)
+    for pattern, times in plan:
         assert sum(size * copies for size, copies in pattern) <= 128
         for size, copies in pattern:
             held[size] += copies * times
