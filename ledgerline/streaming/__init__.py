@@ -22,7 +22,7 @@ def run_available(stream: DataFrame, handler, checkpoint: str, name: str) -> Non
 
 
 def file_stream(spark, schema, path: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of a table: a folder of part files, or one file.
+    """A stream of the Parquet files of a table: a folder of part files, a pattern, or one file.
 
     Files added to a folder later are picked up by the next run from the
     checkpoint.  ``max_files`` bounds the files of one micro-batch; by default a
@@ -33,7 +33,8 @@ def file_stream(spark, schema, path: str, max_files: int | None = None) -> DataF
         reader = reader.option("maxFilesPerTrigger", max_files)
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = where.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(where) and files.getFileStatus(where).isDirectory():
-        return reader.parquet(path)
-    # A stream reads folders, so a single file is its folder and a name to match.
-    return reader.option("pathGlobFilter", where.getName()).parquet(where.getParent().toString())
+    if files.exists(where) and files.getFileStatus(where).isFile():
+        # A stream reads folders, so a single file is its folder and a name to match.
+        reader = reader.option("pathGlobFilter", where.getName())
+        path = where.getParent().toString()
+    return reader.parquet(path)

@@ -67,10 +67,14 @@ IDS_PER_BATCH = 1000
 
 def stream_current_state(spark: SparkSession, stage_path: str, ledger_path: str,
                          state: StageDataset, base_load_id: int, at: dt.datetime,
-                         checkpoint: str, keys: list[str] | None = None) -> DataFrame:
-    """Run the stream over everything available, settle, and return the state."""
+                         checkpoint: str, keys: list[str] | None = None,
+                         max_files: int | None = None) -> DataFrame:
+    """Run the stream over everything available, settle, and return the state.
+
+    ``max_files`` bounds the files of one micro-batch.
+    """
     keys = keys or ["id"]
-    stream = file_stream(spark, STAGE_FACTS, stage_path)
+    stream = file_stream(spark, STAGE_FACTS, stage_path, max_files)
 
     def ledger() -> DataFrame:
         return read_table_at(spark, ledger_path)

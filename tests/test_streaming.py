@@ -79,7 +79,7 @@ def test_current_state_independent_of_batches(spark):
     state = current_state._state_dataset(spark, root)
     got = current_state.stream_current_state(
         spark, landing + "/p*", os.path.join(tables_dir, "load_log.parquet"), state, 500, T0,
-        f"{root}/_checkpoint")
+        f"{root}/_checkpoint", max_files=1)
     con = duck_connection(tables_dir)
     assert_same(got, con, ACTUAL_FACTS_SQL)
 
