@@ -2,11 +2,13 @@
 
 A line is its set of words.  Words are ordered by rarity, so two lines of
 Jaccard similarity t must share a word among the first few of each (the prefix).
-Only lines that share such a word are compared, after a filter by length and one
-by the word's position; what passes is confirmed on the full sets.
+Only lines that share such a word are compared, after filters by length, by the
+word's position and by 64 parity bits of the set, which differ in at most as many
+places as the sets have words apart.  What passes is confirmed on the full sets.
 
 Rarity comes from a table of counts by hashed word, of fixed size for any corpus.
 The join is exact with any order of words; better counts only make it faster.
+Word sets are not stored: the texts are read again for the lines to confirm.
 """
 
 from __future__ import annotations
@@ -20,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.spans import FOLD, SPACE, blocks, mix, runs, span_hashes
-from ledgerline.llm.tables import saved
+from ledgerline.llm.tables import MAX_BROADCAST_ROWS, saved, small_side
 
 COUNT_BITS = 22  # 4 MB of counts, sent to every task
 CHUNK = 1 << 16
+LEADING = 3  # rarest words by which a line looks for the first line like it
 MIN_WORDS = 8
 MIN_PERCENT = 75
 
@@ -49,128 +52,125 @@ def line_words(texts: pa.Array):
         yield row, words, np.cumsum(new) - 1, doc[new], number[new]
 
 
-def counted(frame: DataFrame, words_of) -> np.ndarray:
-    """How often words occur by hash, up to 255: ``2 ** COUNT_BITS`` bytes for any input.
+def to_levels(counts: np.ndarray) -> np.ndarray:
+    """Counts on a scale of 255 levels, eight to a doubling; the first few counts are exact."""
+    return np.minimum(np.rint(8 * np.log2(1.0 + counts)), 255).astype(np.uint8)
+
+
+def from_levels(levels: np.ndarray) -> np.ndarray:
+    return np.rint(2 ** (levels / 8) - 1).astype(np.int64)
 
-    ``frame`` has one column; ``words_of`` gives the arrays of words in a batch of it.
-    """
+
+def word_levels(texts: DataFrame) -> np.ndarray:
+    """How often words occur by hash, in levels: ``2 ** COUNT_BITS`` bytes for any input."""
 
     def count(batches):
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            for words in words_of(batch.column(0)):
-                counts += np.bincount(words >> np.uint32(32 - COUNT_BITS), minlength=len(counts))
-        parts = np.minimum(counts, 255).astype(np.uint8).reshape(-1, CHUNK)
+            for _, words, *_ in line_words(batch.column(0)):
+                np.add.at(counts, words >> np.uint32(32 - COUNT_BITS), 1)
+        parts = to_levels(counts).reshape(-1, CHUNK)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(
-            [p.tobytes() for p in parts], pa.binary())], ["chunk", "counts"])
+            [p.tobytes() for p in parts], pa.binary())], ["chunk", "levels"])
 
     def add(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CHUNK, np.int64)
         for batch in rows:
-            for cell in batch.column("counts"):
-                total += np.frombuffer(cell.as_buffer(), np.uint8)
+            for cell in batch.column("levels"):
+                total += from_levels(np.frombuffer(cell.as_buffer(), np.uint8))
         yield pa.RecordBatch.from_arrays([batch.column("chunk").slice(0, 1), pa.array(
-            [np.minimum(total, 255).astype(np.uint8).tobytes()], pa.binary())],
-            ["chunk", "counts"])
+            [to_levels(total).tobytes()], pa.binary())], ["chunk", "levels"])
 
     table = np.zeros(1 << COUNT_BITS, np.uint8)
-    schema = "chunk long, counts binary"
-    for r in frame.mapInArrow(count, schema).groupBy("chunk").applyInArrow(
+    schema = "chunk long, levels binary"
+    for r in texts.mapInArrow(count, schema).groupBy("chunk").applyInArrow(
             add, schema).collect():  # 64 rows of 64 KB for any corpus
-        table[r["chunk"] * CHUNK:(r["chunk"] + 1) * CHUNK] = np.frombuffer(r["counts"], np.uint8)
+        table[r["chunk"] * CHUNK:(r["chunk"] + 1) * CHUNK] = np.frombuffer(r["levels"], np.uint8)
     return table
 
 
-def shared_postings(sets: DataFrame) -> DataFrame:
-    """``at``, ``n``, ``i`` and ``word``: the prefix words that more than one set has.
-
-    A word that only one prefix holds cannot lead to a match, and most rare words
-    are such; they are left out before anything is shuffled.
-    """
-    def words_of(prefixes: pa.Array):
-        words = np.asarray(prefixes.flatten()).view(np.uint32)
-        yield words[words != 0]
-
-    shared = sets.sparkSession.sparkContext.broadcast(counted(sets.select("prefix"), words_of))
-
-    def post(batches):
-        counts = shared.value
-        for batch in batches:
-            prefixes = batch.column(3)
-            at = np.asarray(prefixes.offsets)
-            words = np.asarray(prefixes.flatten()).view(np.uint32)
-            at = at - at[0]
-            row = np.repeat(np.arange(len(at) - 1), np.diff(at))
-            good = np.flatnonzero((words != 0) & (counts[words >> np.uint32(32 - COUNT_BITS)] > 1))
-            row = row[good]
-            yield pa.RecordBatch.from_arrays([
-                *[batch.column(i).take(pa.array(row)) for i in range(3)],
-                pa.array(good - at[row]), pa.array(words[good].view(np.int32))],
-                ["key", "line", "n", "i", "word"])
-
-    kind = sets.schema["at"].dataType["key"].dataType.simpleString()
-    return sets.where(F.size("prefix") > 0).select("at.key", "at.line", "n", "prefix").mapInArrow(
-        post, f"key {kind}, line long, n long, i long, word int").select(
-        F.struct("key", "line").alias("at"), "n", "i", "word")
+def lists(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """One list of ``sizes[i]`` values from ``first[i]`` on for each i."""
+    ends = np.cumsum(sizes)
+    at = np.repeat(first - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)),
+                                    pa.array(values[at].view(np.int32)))
 
 
 def line_sets(docs: DataFrame, key: str, text: str, min_words: int, min_percent: int) -> DataFrame:
     """The lines of at least ``min_words`` different words.
 
-    Returns ``at`` (key and number of the line), ``n`` (words), two digests of
-    the set, ``prefix`` (its rarest words; 0 where no other line has the word)
-    and ``words`` (the whole set, or empty if the prefix rules out any match).
+    Returns ``at`` (key and number of the line), ``n`` (words), two digests and
+    the parity ``bits`` of the set, and ``prefix`` (its rarest words; 0 where no
+    other line has the word).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counted(
-        docs.select(F.col(f"`{text}`").cast("string")),
-        lambda texts: (found[1] for found in line_words(texts))))
-
-    def lists(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-        ends = np.cumsum(sizes)
-        at = np.repeat(first - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-        return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)),
-                                        pa.array(values[at].view(np.int32)))
+    shared = docs.sparkSession.sparkContext.broadcast(word_levels(
+        docs.select(F.col(f"`{text}`").cast("string"))))
 
     def split(batches):
-        counts = shared.value
+        levels = shared.value
+        once = to_levels(np.ones(1))[0]
         for batch in batches:
             for row, words, lines, docs_, numbers in line_words(batch.column(1)):
-                rarity = counts[words >> np.uint32(32 - COUNT_BITS)].astype(np.uint64)
+                rarity = levels[words >> np.uint32(32 - COUNT_BITS)].astype(np.uint64)
                 order = np.sort((lines.astype(np.uint64) << np.uint64(40))
                                 | (rarity << np.uint64(32)) | words)
                 order = order[np.append(True, order[1:] != order[:-1])]
                 first = np.searchsorted(order >> np.uint64(40),
                                         np.arange(len(docs_) + 1).astype(np.uint64))
                 words = (order & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-                alone = (order >> np.uint64(32)) & np.uint64(255) == 1
+                alone = (order >> np.uint64(32)) & np.uint64(255) == once
                 sums = []
                 for salt in (1, 2):
                     total = np.append(np.uint64(0), np.cumsum(mix(
                         words.astype(np.uint64) + np.uint64(salt << 40))))
                     sums.append((total[first[1:]] - total[first[:-1]]).view(np.int64))
+                sums.append(np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint32(63)).astype(
+                    np.uint64), first[:-1]).view(np.int64))
                 n, first = np.diff(first), first[:-1]
                 long = np.flatnonzero(n >= min_words)
                 n, first = n[long], first[long]
                 prefix = n + (-min_percent * n) // 100 + 1
-                common = np.append(0, np.cumsum(~alone))
-                open_ = common[first + prefix] > common[first]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(row + docs_[long])), pa.array(numbers[long]),
                     pa.array(n), *[pa.array(s[long]) for s in sums],
-                    lists(np.where(alone, np.uint32(0), words), first, prefix * open_),
-                    lists(words, first, n * open_)],
-                    [key, "line", "n", "digest_a", "digest_b", "prefix", "words"])
+                    lists(np.where(alone, np.uint32(0), words), first, prefix)],
+                    [key, "line", "n", "digest_a", "digest_b", "bits", "prefix"])
 
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType)] + [
-        T.StructField(c, T.LongType()) for c in ("line", "n", "digest_a", "digest_b")] + [
-        T.StructField(c, T.ArrayType(T.IntegerType())) for c in ("prefix", "words")])
+        T.StructField(c, T.LongType()) for c in ("line", "n", "digest_a", "digest_b", "bits")] + [
+        T.StructField("prefix", T.ArrayType(T.IntegerType()))])
     return docs.select(F.col(f"`{key}`"), F.col(f"`{text}`").cast("string")).mapInArrow(
         split, schema).select(F.struct(F.col(key).alias("key"), "line").alias("at"), "n",
-                              "digest_a", "digest_b", "prefix", "words")
+                              "digest_a", "digest_b", "bits", "prefix")
+
 
+def full_lines(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
+    """``at`` and the whole set ``words`` of every line of at least ``min_words`` words."""
 
-def similar(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    def split(batches):
+        for batch in batches:
+            for row, words, lines, docs_, numbers in line_words(batch.column(1)):
+                size = np.bincount(lines, minlength=len(docs_))
+                long = np.flatnonzero(size >= min_words)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(row + docs_[long])), pa.array(numbers[long]),
+                    lists(words, (np.cumsum(size) - size)[long], size[long])],
+                    [key, "line", "words"])
+
+    schema = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField(
+        "line", T.LongType()), T.StructField("words", T.ArrayType(T.IntegerType()))])
+    return docs.select(F.col(f"`{key}`"), F.col(f"`{text}`").cast("string")).mapInArrow(
+        split, schema).select(F.struct(F.col(key).alias("key"), "line").alias("at"), "words")
+
+
+def similar(pairs: DataFrame, full: DataFrame, min_percent: int) -> DataFrame:
     """The distinct ``later`` lines of the pairs (``later``, ``earlier``) that are similar."""
+    pairs = saved(pairs, "line-pairs")
+    wanted = saved(pairs.select(F.col("later").alias("at")).union(pairs.select("earlier")).distinct(),
+                   "lines-to-confirm")
+    sets = saved(full.join(small_side(wanted), "at", "left_semi").select(
+        "at", F.array_distinct("words").alias("words")), "line-words")
     both = F.size(F.array_intersect("x", "y"))
     return pairs.join(sets.select(F.col("at").alias("later"), F.col("words").alias("x")), "later"
                       ).join(sets.select(F.col("at").alias("earlier"), F.col("words").alias("y")),
@@ -187,32 +187,44 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     first line of every group stays.  Lines of fewer than ``min_words`` different
     words recur by chance and always stay, as do rows without a key.
     """
-    lines = saved(line_sets(docs.where(F.col(f"`{key}`").isNotNull()), key, text, min_words,
-                            min_percent), "line-sets")
+    docs = docs.where(F.col(f"`{key}`").isNotNull())
+    lines = saved(line_sets(docs, key, text, min_words, min_percent), "line-sets")
+    full = full_lines(docs, key, text, min_words)
     digest = ["n", "digest_a", "digest_b"]
     # Equal sets are one set, found where it occurs first.
-    sets = saved(lines.groupBy(*digest).agg(F.min("at").alias("at"), F.first("prefix").alias(
-        "prefix"), F.first("words").alias("words")), "distinct-line-sets")
-    postings = saved(shared_postings(sets), "line-postings")
-    # A match needs this many common words, and so many must be left from the shared one on.
-    possible = (100 * F.least("n", "m") >= min_percent * F.greatest("n", "m")) & (
-        (100 + min_percent) * F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
-        >= min_percent * (F.col("n") + F.col("m")))
-
-    # Most repeats match the first line that has one of their rare words.
-    firsts = postings.groupBy("word").agg(F.min(F.struct("at", F.col("n").alias("m"), F.col(
-        "i").alias("j"))).alias("p"), F.count("*").alias("users")).where("users > 1").select(
-        "word", F.col("p.at").alias("earlier"), "p.m", "p.j")
-    pairs = postings.join(firsts, "word").where("earlier < at").where(possible).select(
-        F.col("at").alias("later"), "earlier").distinct()
-    found = saved(similar(pairs, sets, min_percent), "repeats-of-first-lines")
+    sets = saved(lines.groupBy(*digest).agg(F.min("at").alias("at"), F.first("bits").alias(
+        "bits"), F.first("prefix").alias("prefix")), "distinct-line-sets")
+
+    def possible(n, m, bits, other_bits):
+        """False only for sets that cannot be similar, by their sizes and parity bits."""
+        return (100 * F.least(n, m) >= min_percent * F.greatest(n, m)) & (
+            (100 + min_percent) * F.bit_count(F.col(bits).bitwiseXOR(F.col(other_bits)))
+            <= (100 - min_percent) * (n + m))
+
+    # Most repeats match the first line that has one of their rarest words.
+    leading = sets.select("at", "n", "bits", F.explode(F.slice(
+        F.array_remove("prefix", 0), 1, LEADING)).alias("word"))
+    firsts = leading.groupBy("word").agg(F.min(F.struct("at", "n", "bits")).alias("p"),
+                                         F.count("*").alias("users")).where("users > 1")
+    pairs = leading.join(firsts, "word").where((F.col("p.at") < F.col("at")) & possible(
+        F.col("n"), F.col("p.n"), "bits", "p.bits")).select(
+        F.col("at").alias("later"), F.col("p.at").alias("earlier")).distinct()
+    found = saved(similar(pairs, full, min_percent), "repeats-of-first-lines")
+
     # The others are compared with every earlier line that shares a word of the prefix.
-    rest = postings.join(found, postings["at"] == found["later"], "left_anti")
-    others = postings.select(F.col("at").alias("earlier"), F.col("n").alias("m"),
-                             F.col("i").alias("j"), "word")
-    pairs = rest.join(others, "word").where("earlier < at").where(possible).select(
-        F.col("at").alias("later"), "earlier").distinct()
-    found = found.union(similar(pairs, sets, min_percent))
+    # Lines found already get a negative size, which no comparison lets pass as the later
+    # one.  Both sides of the join are thus the same rows, and are shuffled once.
+    postings = sets.join(small_side(found), sets["at"] == found["later"], "left").select(
+        "at", F.when(F.col("later").isNull(), F.col("n")).otherwise(-F.col("n")).alias("n"), "bits",
+        F.posexplode("prefix").alias("i", "word")).where("word != 0")
+    n, m = F.col("x.n"), F.abs("y.n")
+    # A match needs this many common words, and so many must be left from the shared one on.
+    enough = (100 + min_percent) * F.least(n - F.col("x.i"), m - F.col("y.i")) >= min_percent * (
+        n + m)
+    pairs = postings.alias("x").join(postings.alias("y"), (F.col("x.word") == F.col("y.word")) & (
+        F.col("y.at") < F.col("x.at")) & possible(n, m, "x.bits", "y.bits") & enough).select(
+        F.col("x.at").alias("later"), F.col("y.at").alias("earlier")).distinct()
+    found = found.union(similar(pairs, full, min_percent))
 
     repeated = sets.join(found, sets["at"] == found["later"], "left").select(
         *digest, F.col("at").alias("first"), F.col("later").isNotNull().alias("has_earlier"))
@@ -228,8 +240,10 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     With ``removed``, a column of that name lists the numbers of the removed
     lines.  Rows that repeat a key lose the same lines.  NULL texts stay NULL.
     """
-    gone = repeated_lines(docs, key, text, **limits).select(
-        F.col(key).alias("_key_of_lines"), F.col("lines").alias("_repeated_lines"))
+    gone = saved(repeated_lines(docs, key, text, **limits).select(
+        F.col(key).alias("_key_of_lines"), F.col("lines").alias("_repeated_lines")), "repeated-lines")
+    if (gone.agg(F.sum(F.size("_repeated_lines"))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
+        gone = F.broadcast(gone)  # so that the texts need no shuffle
     joined = docs.join(gone, docs[key] == gone["_key_of_lines"], "left")
     rest = F.when(F.col("_repeated_lines").isNull(), F.col(f"`{text}`")).otherwise(F.array_join(
         F.filter(F.split(F.col(f"`{text}`"), "\n"), lambda _, i: ~F.array_contains(
