@@ -2,7 +2,7 @@
 
 Layout under ``root``:
 
-  _loads/                       the ledger: one row per load, table and status
+  _loads/                       the ledger: one row per load and status
   <table>/base                  appends made on top of an adopted table
   <table>/g<load>-<tag>/        a table written in full by a replace, upsert,
                                 type-2 or truncate load
@@ -12,10 +12,10 @@ partition and readers joining to the ledger prune partitions of unfinished
 loads.  A full rewrite always goes to a fresh folder, never over the one being
 read; the ledger row of the load names that folder.
 
-A load writes all its table data first and then one ledger file with a
-status 0 row per table it touched.  That single file is the commit point: a
+A load writes all its table data first and then one ledger row of status 0,
+which lists the tables it touched.  That single row is the commit point: a
 table written in full becomes current only when its row exists, and views
-ignore appended rows of loads without one.  Each ledger row also keeps the
+ignore appended rows of loads without one.  It also keeps each
 table's cursor after the load (NULL when unset), which is how a full refresh
 or a truncate resets it.
 
@@ -33,15 +33,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.core import row_hash
 from ledgerline.sources.schemas import LOAD_LOG
 
-LEDGER = T.StructType(LOAD_LOG.fields + [
+LEDGER = T.StructType(LOAD_LOG.fields + [T.StructField("tables", T.ArrayType(T.StructType([
     T.StructField("table_name", T.StringType(), True),
     T.StructField("disposition", T.StringType(), True),
     T.StructField("location", T.StringType(), True),
     T.StructField("row_count", T.LongType(), True),
     T.StructField("cursor_value", T.TimestampNTZType(), True),
-])
+])), True)])
 
 # Dispositions whose ledger row names a folder holding the whole table.
 FULL_WRITES = ("replace", "merge", "scd2", "truncate")
@@ -49,7 +50,7 @@ FULL_WRITES = ("replace", "merge", "scd2", "truncate")
 
 @dataclass
 class TableWrite:
-    """What one load did to one table, as recorded in its ledger row."""
+    """What one load did to one table, as listed in its ledger row."""
 
     table_name: str
     disposition: str
@@ -75,8 +76,8 @@ def row_ids(load_id: int, columns: list[str]) -> F.Column:
 
     Exact copies in one batch get the same id, so they read as copies.
     """
-    text = F.to_json(F.struct(*[F.col(c) for c in sorted(columns)]))
-    return F.substring(F.sha2(F.concat(F.lit(f"{load_id}:"), text), 256), 1, 14)
+    digest = F.sha2(F.concat(F.lit(f"{load_id}:"), row_hash(columns)), 256)
+    return F.substring(F.base64(F.unhex(digest)), 1, 14)
 
 
 class StageDataset:
@@ -113,7 +114,7 @@ class StageDataset:
         return self.spark.read.schema(LEDGER).parquet(self.ledger_path)
 
     def _own_rows(self) -> list:
-        """This dataset's committed ledger rows, newest first.
+        """What this dataset's committed loads did to each table, newest first.
 
         One row per load and table, so this is metadata of the size of the
         load history; it is read once and re-read after each ledger write.
@@ -122,6 +123,7 @@ class StageDataset:
             own = self._own_ledger()
             self._rows_cache = [] if own is None else (
                 own.where(F.col("status") == 0)
+                .select("load_id", "inserted_at", F.inline_outer("tables"))
                 .orderBy(F.col("inserted_at").desc(), F.col("load_id").desc()).collect())
         return self._rows_cache
 
@@ -276,31 +278,28 @@ class StageDataset:
     # ------------------------------------------------------------ commit
     def begin(self, load_id: int, at: dt.datetime) -> None:
         """Record that a load started (status 1); it reserves the load id."""
-        self._write_ledger([(int(load_id), 1, at, None)])
+        self._write_ledger(load_id, 1, at, [])
 
     def commit(self, load_id: int, at: dt.datetime, writes: list[TableWrite]) -> None:
-        """Write the status 0 rows of every table the load touched, in one file."""
-        rows = [(int(load_id), 0, at, w) for w in writes] or [(int(load_id), 0, at, None)]
-        self._write_ledger(rows)
+        """Write the load's one status 0 row, with every table it touched."""
+        self._write_ledger(load_id, 0, at, writes)
 
-    def _write_ledger(self, rows) -> None:
+    def _write_ledger(self, load_id: int, status: int, at: dt.datetime,
+                      writes: list[TableWrite]) -> None:
         # Timestamps travel as text so that no local time zone is applied.
-        data = []
-        for load_id, status, at, w in rows:
-            data.append((load_id, self.schema_name, status, _text(at), self.schema_version,
-                         w.table_name if w else None, w.disposition if w else None,
-                         w.location if w else None, w.row_count if w else None,
-                         _text(w.cursor_value) if w else None))
+        tables = [(w.table_name, w.disposition, w.location, w.row_count, text_of(w.cursor_value))
+                  for w in writes]
         frame = self.spark.createDataFrame(
-            data, "load_id bigint, schema_name string, status int, inserted_at string, "
-                  "schema_version_hash string, table_name string, disposition string, "
-                  "location string, row_count bigint, cursor_value string")
+            [(int(load_id), self.schema_name, status, text_of(at), self.schema_version, tables)],
+            "load_id bigint, schema_name string, status int, inserted_at string, "
+            "schema_version_hash string, tables array<struct<table_name: string, "
+            "disposition: string, location: string, row_count: bigint, cursor_value: string>>")
         frame = frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER.fields])
         frame.coalesce(1).write.mode("append").parquet(self.ledger_path)
         self._rows_cache = None
 
 
-def _text(value) -> str | None:
+def text_of(value) -> str | None:
     if value is None:
         return None
     if isinstance(value, dt.datetime):

@@ -52,19 +52,20 @@ def with_neighbours(df: DataFrame, keys: list[str], order: list[str], carry: lis
         return out
     indexed = dense_index(df, list(keys) + list(order), "_pos")
     slim = indexed.select("_pos", *keys, *[c for c in carry if c not in keys])
-    prev = slim.select((F.col("_pos") + 1).alias("_pos"),
+    prev = slim.select((F.col("_pos") + 1).alias("_pos"), F.lit(True).alias("_before"),
                        *[F.col(k).alias(f"_pk_{k}") for k in keys],
                        *[F.col(c).alias(f"_prev_{c}") for c in carry])
-    nxt = slim.select((F.col("_pos") - 1).alias("_pos"),
+    nxt = slim.select((F.col("_pos") - 1).alias("_pos"), F.lit(True).alias("_after"),
                       *[F.col(k).alias(f"_nk_{k}") for k in keys],
                       *[F.col(c).alias(f"_next_{c}") for c in carry])
     out = indexed.join(prev, "_pos", "left").join(nxt, "_pos", "left")
-    out = out.withColumn("_has_prev", _same_key(keys, "_pk_")) \
-             .withColumn("_has_next", _same_key(keys, "_nk_"))
+    # The first and last row of all have no neighbour, which a NULL key must not hide.
+    out = out.withColumn("_has_prev", F.col("_before").isNotNull() & _same_key(keys, "_pk_")) \
+             .withColumn("_has_next", F.col("_after").isNotNull() & _same_key(keys, "_nk_"))
     for c in carry:
         out = (out.withColumn(f"_prev_{c}", F.when(F.col("_has_prev"), F.col(f"_prev_{c}")))
                .withColumn(f"_next_{c}", F.when(F.col("_has_next"), F.col(f"_next_{c}"))))
-    return out.drop("_pos", *[f"_pk_{k}" for k in keys], *[f"_nk_{k}" for k in keys])
+    return out.drop("_pos", "_before", "_after", *[f"_pk_{k}" for k in keys], *[f"_nk_{k}" for k in keys])
 
 
 def run_starts(df: DataFrame, keys: list[str], order: list[str], values: list[str],

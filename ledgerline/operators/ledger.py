@@ -69,16 +69,19 @@ def committed_loads(load_log: DataFrame) -> DataFrame:
 def load_states(load_log: DataFrame) -> DataFrame:
     """``(load_id, status, load_time)`` for every load id in the ledger.
 
-    ``status`` is 'committed' when a status 0 row exists, else 'started';
+    ``status`` is 'committed' when a status 0 row exists, else 'started' when a
+    status 1 row does, else 'unknown';
     ``load_time`` is NULL unless committed.
     """
     is_done = F.col("status") == COMMITTED
     return (load_log.groupBy("load_id").agg(
         F.max(is_done.cast("int")).alias("_done"),
+        F.max((F.col("status") == STARTED).cast("int")).alias("_begun"),
         F.max(F.when(is_done, F.col("inserted_at"))).alias("load_time"))
         .select("load_id",
                 F.when(F.col("_done") == 1, F.lit("committed"))
-                .otherwise(F.lit("started")).alias("status"),
+                .when(F.col("_begun") == 1, F.lit("started"))
+                .otherwise(F.lit("unknown")).alias("status"),
                 "load_time"))
 
 

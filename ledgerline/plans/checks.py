@@ -147,7 +147,7 @@ def _overlaps_by_position(events: DataFrame, key: str) -> DataFrame:
     per_key = starts.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
                                       F.sum(ends_before).alias("s"),
                                       F.min(ends_before).alias("m"))
-    pairs = F.col("n") * (F.col("n") - 1) / 2 - (F.col("s") - F.col("n") * F.col("m"))
+    pairs = F.expr("n * (n - 1) div 2") - (F.col("s") - F.col("n") * F.col("m"))
     return per_key.select(key, pairs.cast("bigint").alias("count"))
 
 

@@ -111,7 +111,7 @@ def refresh_actual_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     views = refresh_actual_views(
         spark, {"stage_facts": t["stage_facts"], "stage_dict1": t["stage_dict1"]},
-        t["load_log"])
+        t.present("load_log").get("load_log"))
     return spark.table("stage_facts_a") if views else spark.createDataFrame([], STAGE_FACTS)
 
 
@@ -253,13 +253,16 @@ def fact_audit_trail(stage_facts: DataFrame, load_log: DataFrame,
 
     ``is_current`` marks the row the actual view selects for the id, and exact
     copies of it.  The visible row per id is a ``max_by`` under the view order,
-    combined map-side, so an id with a huge history never sits in one task;
+    combined map-side, so an id with a huge history never sits in one task; only
+    the row's load, row id and a hash of its values travel to the match;
     rows are then matched to it through the hot-key-splitting lookup join.
     ``ids=None`` audits every id.
     """
     stage = stage_facts if ids is None else stage_facts.where(F.col("id").isin(list(ids)))
     rows = with_load_state(stage, load_log)
-    whole = F.struct(*STAGE_FACT_COLUMNS)
+    values = [F.col(c) for c in STAGE_FACT_COLUMNS]
+    # The hash skips NULLs, so it also takes in which values are NULL.
+    whole = F.struct("_load_id", "_row_id", F.xxhash64(*values, *[v.isNull() for v in values]))
     rank = F.struct("load_time", "_load_id", "_row_id")
     chosen = (committed_rows(stage, load_log).groupBy("id")
               .agg(F.max_by(whole, rank).alias("_chosen"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.dataset import StageDataset, TableWrite, row_ids, spread_by_load
+from ledgerline.dataset import StageDataset, TableWrite, row_ids, spread_by_load, text_of
 from ledgerline.functions.core import ts_lit
 from ledgerline.operators.current import actual_view
 from ledgerline.operators.merge import incremental_delta, scd2_adopt, scd2_merge, upsert
@@ -91,9 +91,9 @@ def _read_partition(ds: StageDataset, table: str, load_id: int) -> DataFrame:
 # --------------------------------------------------------------------------
 # initial_load
 
-def initial_load(ds: StageDataset, sources: dict[str, DataFrame], load_id: int,
-                 at: dt.datetime) -> dict[str, TableWrite]:
-    """Discard earlier stage data and cursors; copy every source table in full.
+def initial_load(ds: StageDataset, sources: dict[str, DataFrame], load_id: int, at: dt.datetime,
+                 tables: tuple[str, ...] = tuple(STAGE_KEYS)) -> dict[str, TableWrite]:
+    """Discard data and cursors of stage ``tables``; copy their source tables in full.
 
     Each table goes to a fresh folder stamped with the one load id; the
     ledger file that commits them keeps every cursor unset, so the next
@@ -102,6 +102,8 @@ def initial_load(ds: StageDataset, sources: dict[str, DataFrame], load_id: int,
     ds.begin(load_id, at)
     writes = {}
     for src, stage in STAGE_OF.items():
+        if stage not in tables:
+            continue
         batch = sources[src]
         if stage == "stage_dict2":
             batch = _history_rows(batch, load_id, at)
@@ -118,6 +120,70 @@ def initial_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ds.table("stage_facts").select(*FACT_OUT)
 
 
+# --------------------------------------------------------------------------
+# full_refresh_tables
+
+REFRESHED = ("stage_facts", "stage_dict2")
+
+
+def full_refresh_tables(ds: StageDataset, sources: dict[str, DataFrame], load_id: int,
+                        at: dt.datetime, tables: tuple[str, ...] = REFRESHED) -> DataFrame:
+    """Load the chosen stage tables again in full; leave the others and their cursors alone.
+
+    Returns, for every stage table, whether it was refreshed, its rows before and
+    after, and its cursor, which a refresh unsets.
+    """
+    before = {t: ds.table(t).count() for t in STAGE_KEYS}
+    initial_load(ds, sources, load_id, at, tables)
+    rows = [(t, t in tables, before[t], ds.table(t).count(),
+             text_of(table_cursor(ds, t)) if "modified" in ds.schemas[t].fieldNames() else None)
+            for t in STAGE_KEYS]
+    report = ds.spark.createDataFrame(rows, "table_name string, refreshed boolean, "
+                                            "rows_before bigint, rows_after bigint, cursor string")
+    return report.select("table_name", "refreshed", "rows_before", "rows_after",
+                         F.col("cursor").cast("timestamp_ntz").alias("cursor_value"))
+
+
+def full_refresh_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ds = adopt_stage(spark, tables_dir)
+    ledger = Tables(spark, tables_dir)["load_log"]
+    return full_refresh_tables(ds, read_sources(spark, tables_dir), *next_load(ledger))
+
+
+# --------------------------------------------------------------------------
+# catch_up_load
+
+def catch_up_load(ds: StageDataset, sources: dict[str, DataFrame], load_id: int,
+                  at: dt.datetime) -> dict[str, TableWrite]:
+    """Append every fact and dict1 row that the stage lacks or holds outdated.
+
+    Source rows are compared with the actual view, whatever their ``modified``,
+    so rows never updated and late changes come along, which an incremental
+    load never takes.
+    """
+    ledger = ds.ledger()
+    ds.begin(load_id, at)
+    writes = {}
+    for src in ("src_facts", "src_dict1"):
+        stage = STAGE_OF[src]
+        source, state = sources[src], actual_view(ds.table(stage), ledger, STAGE_KEYS[stage])
+        same = [source[c].eqNullSafe(state[c]) for c in source.columns]
+        old = table_cursor(ds, stage)
+        folder, rows, new = ds.append(stage, source.join(state, same, "left_anti"), load_id,
+                                      cursor="modified")
+        cursor = max([v for v in (old, new) if v is not None], default=None)
+        writes[stage] = TableWrite(stage, "append", folder, rows, cursor)
+    ds.commit(load_id, at, list(writes.values()))
+    return writes
+
+
+def catch_up_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ds = adopt_stage(spark, tables_dir)
+    load_id, at = next_load(Tables(spark, tables_dir)["load_log"])
+    catch_up_load(ds, read_sources(spark, tables_dir), load_id, at)
+    return _read_partition(ds, "stage_facts", load_id).select(*FACT_OUT)
+
+
 # --------------------------------------------------------------------------
 # incremental_append_load, resume_after_failed_load
 
@@ -224,7 +290,11 @@ def replace_load(ds: StageDataset, table: str, batch: DataFrame, load_id: int,
                  at: dt.datetime) -> TableWrite:
     """The stage table becomes exactly ``batch``, written to a fresh folder."""
     folder, rows = ds.write_full(table, batch, load_id)
-    write = TableWrite(table, "replace", folder, rows, None)
+    cursor = None
+    if "modified" in ds.schemas[table].fieldNames():
+        cursor = ds.spark.read.schema(ds.schemas[table]).parquet(folder).agg(
+            F.max("modified")).first()[0]
+    write = TableWrite(table, "replace", folder, rows, cursor)
     ds.commit(load_id, at, [write])
     return write
 
@@ -279,7 +349,8 @@ def independent_table_loads(ds: StageDataset, read_source, names: list[str],
                             first_load_id: int, at: dt.datetime) -> DataFrame:
     """Append each named source table in full as its own load, in order.
 
-    A table that fails (for example an unknown name) is reported and the run
+    Each load completes a second after the one before.  A table that fails (for
+    example an unknown name) is reported and the run
     goes on; only successful tables get a completed ledger row.  Returns
     ``(table_name, status, rows_written)``.
     """
@@ -291,14 +362,19 @@ def independent_table_loads(ds: StageDataset, read_source, names: list[str],
             batch = read_source(name)
             if stage == "stage_dict2":
                 batch = _history_rows(batch, load_id, at)
+            timed = "modified" in batch.columns
+            old = table_cursor(ds, stage) if timed else None
             ds.begin(load_id, at)
-            folder, rows, _ = ds.append(stage, batch, load_id)
-            ds.commit(load_id, at, [TableWrite(stage, "append", folder, rows, None)])
+            folder, rows, new = ds.append(stage, batch, load_id,
+                                          cursor="modified" if timed else None)
+            cursor = max([v for v in (old, new) if v is not None], default=None)
+            ds.commit(load_id, at, [TableWrite(stage, "append", folder, rows, cursor)])
             results.append((name, "ok", rows))
         except Exception as exc:  # one table's failure must not stop the others
             log.warning("load of %s failed: %s", name, exc)
             results.append((name, "failed", 0))
         load_id += 1
+        at += dt.timedelta(seconds=1)
     return ds.spark.createDataFrame(results, "table_name string, status string, rows_written bigint")
 
 
@@ -375,6 +451,29 @@ _NEXT_AT = "(SELECT max(inserted_at) + INTERVAL 1 DAY FROM load_log)"
 
 INITIAL_LOAD_FACTS_SQL = f"SELECT f.*, {_NEXT_ID} AS _load_id FROM src_facts f"
 
+FULL_REFRESH_TABLES_SQL = """
+SELECT 'stage_facts' AS table_name, true AS refreshed, (SELECT count(*) FROM stage_facts) AS rows_before,
+       (SELECT count(*) FROM src_facts) AS rows_after, NULL::TIMESTAMP AS cursor_value
+UNION ALL
+SELECT 'stage_dict1', false, count(*), count(*),
+       max(modified) FILTER (_load_id IN (SELECT load_id FROM load_log WHERE status = 0))
+FROM stage_dict1
+UNION ALL
+SELECT 'stage_dict2', true, (SELECT count(*) FROM stage_dict2), (SELECT count(*) FROM src_dict2), NULL
+"""
+
+CATCH_UP_FACTS_SQL = f"""
+WITH loads AS (SELECT load_id, max(inserted_at) AS load_time FROM load_log
+               WHERE status = 0 GROUP BY load_id),
+state AS (
+  SELECT s.* FROM stage_facts s JOIN loads l ON s._load_id = l.load_id
+  QUALIFY row_number() OVER (PARTITION BY s.id
+      ORDER BY l.load_time DESC, s._load_id DESC, s._row_id DESC) = 1)
+SELECT f.*, {_NEXT_ID} AS _load_id
+FROM (SELECT * FROM src_facts
+      EXCEPT SELECT id, dict1_id, dict2_id, comments, created, modified FROM state) f
+"""
+
 REPLACE_LOAD_DICT1_SQL = f"SELECT d.*, {_NEXT_ID} AS _load_id FROM src_dict1 d"
 
 _DELTA_FACTS = """

@@ -122,8 +122,8 @@ SELECT *, expected = actual AS ok FROM p
 def reconcile_source_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reconcile_source_stage_counts(
-        {n: t[n] for n in ["src_facts", "src_dict1", "src_dict2"]},
-        {n: t[n] for n in ["stage_facts", "stage_dict1", "stage_dict2"]}, t["load_log"])
+        t.present("src_facts", "src_dict1", "src_dict2"),
+        t.present("stage_facts", "stage_dict1", "stage_dict2"), t["load_log"])
 
 
 def stage_count_report(stage: dict[str, DataFrame], load_log: DataFrame) -> DataFrame:
@@ -163,6 +163,8 @@ def table_counts(tables: dict[str, DataFrame], include: list[str] | None = None,
     objects = dict(tables)
     objects.update(views or {})
     names = [n for n in (include or list(objects)) if n in objects]
+    if not names:
+        return SparkSession.active().createDataFrame([], "table_name string, row_count bigint")
     return union_all([_count(objects[n], table_name=n) for n in names])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.dataset import StageDataset, TableWrite
 from ledgerline.functions.core import ts_lit
 from ledgerline.operators.current import latest_per_key
-from ledgerline.operators.joins import union_all
+from ledgerline.operators.joins import MAX_BROADCAST_ROWS, union_all
 from ledgerline.operators.merge import insert_with_defaults, update_by_key
 from ledgerline.operators.sampling import assign_foreign_keys, random_text, sample_exact
 from ledgerline.plans.params import next_load
@@ -68,6 +68,10 @@ def scan_source_tables(tables: dict[str, DataFrame],
     Types are Spark SQL type names from the declared schemas.
     """
     chosen = [n for n in (names or list(tables)) if n in tables]
+    if not chosen:
+        return SparkSession.active().createDataFrame(
+            [], "table_name string, position int, column_name string, data_type string, "
+                "row_count bigint")
     frames = []
     for name in chosen:
         df = tables[name]
@@ -198,8 +202,8 @@ def insert_fact_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_id, at = next_load(t["load_log"])
     rows = insert_fact_rows(t["src_facts"], t["fact_inserts"], at).checkpoint(eager=True)
     src = source_dataset(spark, tables_dir)
-    folder, n = src.write_full("src_facts", t["src_facts"].unionByName(rows), load_id)
-    src.commit(load_id, at, [TableWrite("src_facts", "replace", folder, n, None)])
+    folder, n, _ = src.append("src_facts", rows, load_id)
+    src.commit(load_id, at, [TableWrite("src_facts", "append", folder, n, None)])
     return rows
 
 
@@ -225,6 +229,8 @@ def modify_source(tables: dict[str, DataFrame], at, seed: int = 42, facts: int =
     chosen = assign_foreign_keys(chosen.withColumn("dict2_id", F.lit(None).cast("bigint")),
                                  d2.select("dict_id"), "dict2_id", "id", seed)
     chosen = chosen.withColumn("comments", random_text(f"{seed}:comments", F.col("id"), 255))
+    if facts <= MAX_BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)  # so that the fact table needs no shuffle
     new_facts = update_by_key(facts_df, chosen, ["id"], ["dict1_id", "dict2_id", "comments"],
                               touch="modified", touch_value=stamp)
     c1 = (sample_exact(d1.select("dict_id"), "dict_id", dict1, f"{seed}:dict1")

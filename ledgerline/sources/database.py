@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.schemas import KEYS, SCHEMAS
+from ledgerline.sources.schemas import KEYS
 
 
 @dataclass(frozen=True)
@@ -120,10 +120,8 @@ def scan_database(spark: SparkSession, source: JdbcSource | ParquetSource,
     chosen = [n for n in (names or available) if n in available]
     out = {}
     for n in chosen:
-        reader = spark.read
-        if n in SCHEMAS:
-            reader = reader.schema(SCHEMAS[n])
-        out[n] = reader.parquet(f"{source.folder.rstrip('/')}/{n}.parquet")
+        # The files' own schema, so that columns new at the source come along.
+        out[n] = spark.read.parquet(f"{source.folder.rstrip('/')}/{n}.parquet")
     return out
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources.schemas import SCHEMAS
@@ -33,5 +34,16 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.tables_dir, name)
         return self._cache[name]
 
+    def present(self, *names: str) -> dict[str, DataFrame]:
+        """Those of the named tables that the folder holds."""
+        found = {}
+        for name in names:
+            try:
+                found[name] = self[name]
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        return found
+
     def path(self, name: str) -> str:
         return table_path(self.tables_dir, name)

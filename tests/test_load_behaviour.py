@@ -126,7 +126,7 @@ def test_clear_stage_resets_cursors_and_keeps_views(spark):
     loads.clear_stage(ds, load_id, at)
     assert spark.table("stage_facts_a").count() == 0
     assert loads.table_cursor(ds, "stage_facts") is None
-    assert ds.ledger().count() == t["load_log"].count() + 3   # one reset row per table
+    assert ds.ledger().count() == t["load_log"].count() + 1   # the reset is one load
     # The next incremental load has no lower bound: every updated row comes back.
     loads.incremental_append(ds, loads.read_sources(spark, d), load_id + 1,
                              at + dt.timedelta(hours=1), tables=("src_facts",))

@@ -15,6 +15,8 @@ from tests.support import assert_same, duck_connection
 
 CASES = [
     (loads.initial_load_job, loads.INITIAL_LOAD_FACTS_SQL),
+    (loads.full_refresh_tables_job, loads.FULL_REFRESH_TABLES_SQL),
+    (loads.catch_up_load_job, loads.CATCH_UP_FACTS_SQL),
     (loads.incremental_append_load_job, loads.INCREMENTAL_APPEND_FACTS_SQL),
     (loads.resume_after_failed_load_job, loads.INCREMENTAL_APPEND_FACTS_SQL),
     (loads.incremental_merge_load_job, loads.INCREMENTAL_MERGE_FACTS_SQL),
