@@ -53,6 +53,24 @@ def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         (BETA + np.sqrt(n)) / ALPHA + L2))
 
 
+def whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each shard as one table; the rows come sorted by ``shard``."""
+    held, number = [], None
+    for batch in batches:
+        numbers = batch.column("shard").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a == b:
+                continue
+            if held and numbers[a] != number:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+            number = numbers[a]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def chance(w: np.ndarray) -> float:
     """The probability for a text with the feature weights ``w``."""
     return float(1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))))
@@ -80,11 +98,12 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
                            T.StructField("slots", T.ArrayType(T.IntegerType()))])
     rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).join(known.select("k"), "k",
                                                                           "left_semi")
-    rows = rows.mapInArrow(extract, schema).join(known, "k")
-    rows = saved(rows, "toxicity-features")
-    shards = max(1, -(-rows.count() // shard_rows))
-    rows = saved(rows.withColumn("shard", F.pmod(F.xxhash64("k"), F.lit(shards))),
-                 "toxicity-shards")
+    shards = max(1, -(-docs.select(F.col(key).alias("k")).join(known, "k").count() // shard_rows))
+    # A shard lies together in one file, so that the passes need no shuffle of the rows.
+    # One that is cut where a large file is split learns as two.
+    rows = saved(rows.mapInArrow(extract, schema).join(known, "k").withColumn(
+        "shard", F.pmod(F.xxhash64("k"), F.lit(shards))).repartition("shard").sortWithinPartitions(
+        "shard", "k", "y"), "toxicity-shards")
     state = np.zeros((2, size))
     for step in range(passes):
         shared = docs.sparkSession.sparkContext.broadcast(state)
@@ -112,7 +131,11 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
             yield pa.RecordBatch.from_arrays([batch.column("chunk").slice(0, 1), pa.array(
                 [(total / count).tobytes()], pa.binary())], ["chunk", "state"])
 
-        mixed = rows.groupBy("shard").applyInArrow(train, "chunk long, state binary").groupBy(
+        def train_all(batches):
+            for table in whole_shards(batches):
+                yield from train(table).to_batches()
+
+        mixed = rows.mapInArrow(train_all, "chunk long, state binary").groupBy(
             "chunk").applyInArrow(average, "chunk long, state binary").collect()  # 4 MB in all
         for r in mixed:
             part = np.frombuffer(r["state"]).reshape(2, -1)
