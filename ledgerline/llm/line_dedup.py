@@ -1,6 +1,7 @@
 """Remove lines that repeat earlier lines, by an exact set-similarity join.
 
-A line is its set of words.  Words are ordered by rarity, so two lines of
+A short line repeats another only if it has the same words in the same order; such
+lines are found by digest alone.  A longer line is its set of words.  Words are ordered by rarity, so two lines of
 Jaccard similarity t must share a word among the first few of each (the prefix).
 Only lines that share such a word are compared, after filters by length, by the
 word's position and by 64 parity bits of the set, which differ in at most as many
@@ -32,9 +33,9 @@ MIN_PERCENT = 75
 
 
 def line_words(texts: pa.Array):
-    """Yield ``(first row, words, lines, docs, numbers)`` for runs of texts.
+    """Yield ``(first row, hashes, lines, docs, numbers)`` for runs of texts.
 
-    ``words`` are 32-bit hashes, ``lines`` says which line of the run each is in;
+    ``hashes`` are those of the words, ``lines`` says which line of the run each is in;
     ``docs`` and ``numbers`` give each line's text in the run and place in the text.
     """
     for row, data, offsets in blocks(texts):
@@ -44,12 +45,29 @@ def line_words(texts: pa.Array):
         starts, ends = runs(~SPACE[data], offsets)
         if not len(starts):
             continue
-        words = (span_hashes(data, starts, ends) >> np.uint64(32)).astype(np.uint32)
+        hashes = span_hashes(data, starts, ends)
         breaks = np.flatnonzero(data == 10)
         doc = np.searchsorted(offsets, starts, "right") - 1
         number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[:-1])[doc]
         new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (number[1:] != number[:-1])])
-        yield row, words, np.cumsum(new) - 1, doc[new], number[new]
+        yield row, hashes, np.cumsum(new) - 1, doc[new], number[new]
+
+
+def short_hashes(hashes: np.ndarray) -> np.ndarray:
+    """The 32 bits by which words are compared within sets."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
+def sequence_digests(hashes: np.ndarray, lines: np.ndarray, n_lines: int) -> list[np.ndarray]:
+    """Two digests per line of its words in their order; 0 for lines without any."""
+    size = np.bincount(lines, minlength=n_lines)
+    first = np.cumsum(size) - size
+    place = (np.arange(len(lines)) - first[lines] + 1).astype(np.uint64)
+    out = []
+    for salt in (1, 2):
+        total = np.append(np.uint64(0), np.cumsum(mix(hashes + mix(place + np.uint64(salt << 40)))))
+        out.append((total[first + size] - total[first]).view(np.int64))
+    return out
 
 
 def to_levels(counts: np.ndarray) -> np.ndarray:
@@ -67,8 +85,8 @@ def word_levels(texts: DataFrame) -> np.ndarray:
     def count(batches):
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            for _, words, *_ in line_words(batch.column(0)):
-                np.add.at(counts, words >> np.uint32(32 - COUNT_BITS), 1)
+            for _, hashes, *_ in line_words(batch.column(0)):
+                np.add.at(counts, short_hashes(hashes) >> np.uint32(32 - COUNT_BITS), 1)
         parts = to_levels(counts).reshape(-1, CHUNK)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(
             [p.tobytes() for p in parts], pa.binary())], ["chunk", "levels"])
@@ -98,11 +116,12 @@ def lists(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> pa.ListAr
 
 
 def line_sets(docs: DataFrame, key: str, text: str, min_words: int, min_percent: int) -> DataFrame:
-    """The lines of at least ``min_words`` different words.
+    """All lines that have words.
 
-    Returns ``at`` (key and number of the line), ``n`` (words), two digests and
-    the parity ``bits`` of the set, and ``prefix`` (its rarest words; 0 where no
-    other line has the word).
+    Returns ``at`` (key and number of the line), ``n`` (different words), two digests
+    and the parity ``bits`` of the set, and ``prefix`` (its rarest words; 0 where no
+    other line has the word).  For lines of fewer than ``min_words`` different words,
+    the digests are those of the words in order, and the prefix is empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(word_levels(
         docs.select(F.col(f"`{text}`").cast("string"))))
@@ -111,7 +130,8 @@ def line_sets(docs: DataFrame, key: str, text: str, min_words: int, min_percent:
         levels = shared.value
         once = to_levels(np.ones(1))[0]
         for batch in batches:
-            for row, words, lines, docs_, numbers in line_words(batch.column(1)):
+            for row, hashes, lines, docs_, numbers in line_words(batch.column(1)):
+                words = short_hashes(hashes)
                 rarity = levels[words >> np.uint32(32 - COUNT_BITS)].astype(np.uint64)
                 order = np.sort((lines.astype(np.uint64) << np.uint64(40))
                                 | (rarity << np.uint64(32)) | words)
@@ -128,12 +148,15 @@ def line_sets(docs: DataFrame, key: str, text: str, min_words: int, min_percent:
                 sums.append(np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint32(63)).astype(
                     np.uint64), first[:-1]).view(np.int64))
                 n, first = np.diff(first), first[:-1]
-                long = np.flatnonzero(n >= min_words)
-                n, first = n[long], first[long]
-                prefix = n + (-min_percent * n) // 100 + 1
+                short = n < min_words
+                in_short = short[lines]
+                for total, ordered in zip(sums, sequence_digests(
+                        hashes[in_short], lines[in_short], len(n))):
+                    total[short] = ordered[short]
+                prefix = np.where(short, 0, n + (-min_percent * n) // 100 + 1)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(row + docs_[long])), pa.array(numbers[long]),
-                    pa.array(n), *[pa.array(s[long]) for s in sums],
+                    batch.column(0).take(pa.array(row + docs_)), pa.array(numbers),
+                    pa.array(n), *[pa.array(s) for s in sums],
                     lists(np.where(alone, np.uint32(0), words), first, prefix)],
                     [key, "line", "n", "digest_a", "digest_b", "bits", "prefix"])
 
@@ -150,12 +173,12 @@ def full_lines(docs: DataFrame, key: str, text: str, min_words: int) -> DataFram
 
     def split(batches):
         for batch in batches:
-            for row, words, lines, docs_, numbers in line_words(batch.column(1)):
+            for row, hashes, lines, docs_, numbers in line_words(batch.column(1)):
                 size = np.bincount(lines, minlength=len(docs_))
                 long = np.flatnonzero(size >= min_words)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(row + docs_[long])), pa.array(numbers[long]),
-                    lists(words, (np.cumsum(size) - size)[long], size[long])],
+                    lists(short_hashes(hashes), (np.cumsum(size) - size)[long], size[long])],
                     [key, "line", "words"])
 
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField(
@@ -185,15 +208,18 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Earlier is a smaller key, or a smaller number in one text.  A line counts as
     repeated if any earlier line has ``min_percent`` percent similarity, so the
     first line of every group stays.  Lines of fewer than ``min_words`` different
-    words recur by chance and always stay, as do rows without a key.
+    words are similar by chance, so they must have the same words in the same order.
+    Lines without words separate paragraphs and stay, as do rows without a key.
     """
     docs = docs.where(F.col(f"`{key}`").isNotNull())
     lines = saved(line_sets(docs, key, text, min_words, min_percent), "line-sets")
     full = full_lines(docs, key, text, min_words)
     digest = ["n", "digest_a", "digest_b"]
-    # Equal sets are one set, found where it occurs first.
+    # Equal sets are one set, found where it occurs first.  Short lines need no more than that,
+    # so those that occur once are done.
     sets = saved(lines.groupBy(*digest).agg(F.min("at").alias("at"), F.first("bits").alias(
-        "bits"), F.first("prefix").alias("prefix")), "distinct-line-sets")
+        "bits"), F.first("prefix").alias("prefix"), F.count("*").alias("copies")).where(
+        (F.col("n") >= min_words) | (F.col("copies") > 1)).drop("copies"), "distinct-line-sets")
 
     def possible(n, m, bits, other_bits):
         """False only for sets that cannot be similar, by their sizes and parity bits."""

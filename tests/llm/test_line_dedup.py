@@ -11,13 +11,14 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def brute_force(docs: dict) -> dict:
-    lines = [(k, i, frozenset(WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), line))))
+    lines = [(k, i, WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), line)))
              for k, text in docs.items() for i, line in enumerate((text or "").split("\n"))]
-    lines = sorted(x for x in lines if len(x[2]) >= 8)
+    lines = [(*x, frozenset(x[2])) for x in sorted(x for x in lines if x[2])]
     out: dict = {}
-    for j, (k, i, s) in enumerate(lines):
-        for _, _, t in lines[:j]:
-            if 100 * min(len(s), len(t)) >= 75 * max(len(s), len(t)) and (
+    for j, (k, i, words, s) in enumerate(lines):
+        for _, _, others, t in lines[:j]:
+            if words == others or min(len(s), len(t)) >= 8 and (
+                    100 * min(len(s), len(t)) >= 75 * max(len(s), len(t))) and (
                     100 * len(s & t) >= 75 * len(s | t)):
                 out.setdefault(k, []).append(i)
                 break
@@ -45,5 +46,14 @@ def test_odd_rows(spark):
         assert out[key].text == rest and out[key].n_words == (None if key is None else "own")
 
 
+def test_short_lines_repeat_only_word_for_word(spark):
+    docs = spark.createDataFrame([
+        (1, "All rights reserved.\n\n0 1\nok"), (2, "one\n\nall  rights reserved. \n1 0\n0 1 1"),
+        (3, "All rights\nok\nok")], "doc_id long, text string")
+    assert compare(docs) == {2: [2], 3: [1, 2]}
+    out = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert out == {1: docs.first().text, 2: "one\n\n1 0\n0 1 1", 3: "All rights"}
+
+
 def test_no_documents(spark):
     assert drop_repeated_lines(odd_rows.empty(spark)).count() == 0
