@@ -10,7 +10,8 @@ Each batch joins its rows (plus the pending ones) to the ledger as it stands:
 rows of committed loads compete with the current row of their key under the
 view order (load time, then ``_load_id``, then ``_row_id``); the rest wait in
 ``pending``.  The order is total, so arrival order and batch boundaries do not
-change the result, and exact copies collapse.  A final pass with no new rows
+change the result, and exact copies collapse.  A batch replayed after a stop is
+therefore folded again, which changes nothing.  A final pass with no new rows
 settles pending rows whose loads committed after they arrived.
 """
 
@@ -60,11 +61,6 @@ def fold_batch(state: StageDataset, batch: DataFrame, load_log: DataFrame, keys:
     state.commit(load_id, at, writes)
 
 
-# Each batch has its own load id; the ids up to the next batch's are for the closing
-# steps of runs, so that a later batch is neither taken for done nor dated earlier.
-IDS_PER_BATCH = 1000
-
-
 def stream_current_state(spark: SparkSession, stage_path: str, ledger_path: str,
                          state: StageDataset, base_load_id: int, at: dt.datetime,
                          checkpoint: str, keys: list[str] | None = None,
@@ -79,18 +75,14 @@ def stream_current_state(spark: SparkSession, stage_path: str, ledger_path: str,
     def ledger() -> DataFrame:
         return read_table_at(spark, ledger_path)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        load_id = int(base_load_id) + int(batch_id) * IDS_PER_BATCH
-        if load_id in state.committed_load_ids():
-            return
+    def handle(batch: DataFrame, batch_id: int | None = None) -> None:
+        # Every step takes the next free load id, so no number of runs can use up a batch's.
+        load_id = max(state.committed_load_ids() | {int(base_load_id) - 1}) + 1
         fold_batch(state, batch, ledger(), keys, load_id,
                    at + dt.timedelta(microseconds=load_id - int(base_load_id)))
 
     run_available(stream, handle, checkpoint, "current_state")
-    settle_id = max(state.committed_load_ids() | {int(base_load_id) - 1}) + 1
-    empty = spark.createDataFrame([], STAGE_FACTS)
-    fold_batch(state, empty, ledger(), keys, settle_id,
-               at + dt.timedelta(microseconds=settle_id - int(base_load_id)))
+    handle(spark.createDataFrame([], STAGE_FACTS))
     return state.table("current").drop("load_time")
 
 

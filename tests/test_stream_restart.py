@@ -28,6 +28,32 @@ def test_current_state_keeps_files_that_arrive_later(spark):
         assert {r.id: r.comments for r in got.collect()} == want
 
 
+def test_current_state_after_very_many_runs_without_new_files(spark):
+    root = fresh_dir(spark, "many-runs")
+    stage, log = f"{root}/stage_facts.parquet", f"{root}/load_log.parquet"
+    day = dt.datetime(2026, 3, 2)
+    spark.createDataFrame([(i, "own", 0, day + dt.timedelta(days=i), "v") for i in (1, 2)],
+                          LOAD_LOG).write.parquet(log)
+    state = _state_dataset(spark, f"{root}/state")
+
+    def run(checkpoint: str) -> dict:
+        got = stream_current_state(spark, stage, log, state, 1000, day, f"{root}/{checkpoint}")
+        return {r.id: r.comments for r in got.collect()}
+
+    def arrive(load: int, ids: list[int]) -> None:
+        rows = [(i, 1, 1, f"load {load}", day, None, load, f"r{load}{i}") for i in ids]
+        spark.createDataFrame(rows, STAGE_FACTS).write.mode("append").parquet(stage)
+
+    arrive(1, [1, 2])
+    assert run("checkpoint") == {1: "load 1", 2: "load 1"}
+    # What the closing step of the thousandth run leaves in the ledger.
+    state.commit(2000, day + dt.timedelta(microseconds=1000), [])
+    arrive(2, [2, 3])
+    want = {1: "load 1", 2: "load 2", 3: "load 2"}
+    assert run("checkpoint") == want
+    assert run("new-checkpoint") == want  # all files once more
+
+
 def test_payload_is_exactly_one_object(spark):
     # Payloads broken on purpose for this test.
     cases = {'{"id": 7}': True, ' {"id": 7}\n': True, "{}": True, '{"id": 7} trailing': False,
