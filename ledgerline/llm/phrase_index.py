@@ -113,7 +113,7 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id",
     Rows that repeat a key are searched one by one and reported as one document
     with the words of all; rows without a key are reported with no hits.
     """
-    # A repeated key gets one id per row, so that positions of two texts never mix.
+    # A repeated key gets one id per text, so that positions of two texts never mix.
     numbered = docs.select(F.col(key), F.xxhash64(text).alias("version"),
                            words(F.col(text)).alias("w"))
     rows = numbered.select(F.struct(key, "version").alias("row"), "w")
@@ -130,8 +130,11 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id",
         (a["n"] + F.greatest(F.lit(0), s["start"] + s["length"] - F.greatest(
             a["end"], s["start"]))).alias("n"),
         F.greatest(a["end"], s["start"] + s["length"]).alias("end")))
-    hits = matches.groupBy("row").agg(spans.alias("spans")).select(
-        F.col("row")[key].alias(key), reached["n"].alias("n")).groupBy(key).agg(
+    # Equal rows share a version.  One row matches each of its spans once, so the matches per
+    # span are the number of equal rows, each of which has these hits.
+    copies = (F.col("n_matches") / F.size("spans")).cast("long")
+    hits = matches.groupBy("row").agg(spans.alias("spans"), F.count("*").alias("n_matches")).select(
+        F.col("row")[key].alias(key), (reached["n"] * copies).alias("n")).groupBy(key).agg(
         F.sum("n").alias("n_hit"))
     in_items = matches.select(F.col("row")[key].alias(key), "phrase").distinct().join(
         small_side(found), "phrase").groupBy(key).agg(F.sort_array(F.collect_set(

@@ -14,27 +14,29 @@ def words(text: str | None) -> list[str]:
     return WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
 
 
-def brute_force(docs: dict, items: dict) -> dict:
+def brute_force(docs: list, items: dict) -> dict:
     windows: dict[tuple, set] = {}
     for item, text in items.items():
         w = words(text)
         for i in range(max(1, len(w) - 12) if w else 0):
             windows.setdefault(tuple(w[i:i + 13]), set()).add(str(item))
     sizes, out = {len(w) for w in windows}, {}
-    for doc, text in docs.items():
-        w, hit, found = words(text), set(), set()
+    for doc, text in docs:
+        w, hit = words(text), set()
+        n_words, n_hit, found = out.get(doc, (0, 0, set()))
         for n in sizes:
             for i in range(len(w) - n + 1):
                 if items_ := windows.get(tuple(w[i:i + n])):
                     hit.update(range(i, i + n))
                     found |= items_
-        out[doc] = (len(w), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(w))
-    return out
+        out[doc] = (n_words + len(w), n_hit + len(hit), found)
+    return {doc: (n, hit, sorted(found), bool(hit) and 20 * hit >= n)
+            for doc, (n, hit, found) in out.items()}
 
 
 def compare(docs, items):
     got = phrase_index.contamination(docs, items).where("doc_id is not null").collect()
-    want = brute_force({r.doc_id: r.text for r in docs.collect() if r.doc_id is not None},
+    want = brute_force([(r.doc_id, r.text) for r in docs.collect() if r.doc_id is not None],
                        {r.item_id: r.text for r in items.collect() if r.item_id is not None})
     found = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in got}
     assert {k: (v, want[k]) for k, v in found.items() if v != want[k]} == {}
@@ -49,7 +51,8 @@ def test_table(spark, sf001):
 
 
 def test_odd_rows(spark):
-    docs = odd_rows.documents(spark).dropDuplicates()
+    docs = odd_rows.documents(spark)
+    docs = docs.union(docs.where("doc_id = 0"))  # a repeated row with benchmark text
     base = odd_rows.prose(1, 120).split(" ")
     items = spark.createDataFrame(
         [(1, " ".join(base[10:40])), (2, " ".join(base[30:60]).upper()), (3, "ONE two"), (4, ""),
