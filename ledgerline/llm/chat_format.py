@@ -1,9 +1,10 @@
 """Chat transcripts for training, rebuilt from event logs.
 
 A chat service logs events, not messages: a message opens, its text streams in as
-deltas, the user edits it, the assistant starts its answer anew.  Events are
-gathered by conversation, sorted by sequence number and folded into the final
-messages, which are rendered with turn marks and a loss mask over the assistant's text.
+deltas, the user edits it, the assistant starts its answer anew.  Events are sorted
+by message and sequence number and rendered as they stream by, with turn marks and a
+loss mask over the assistant's text.  A long transcript becomes several numbered parts,
+so neither a task nor a cell ever holds a whole conversation.
 
 Kinds of events: ``open`` (``role``), ``delta`` (``text`` is appended), ``edit``
 (``text`` replaces all) and ``regenerate`` (the text so far is dropped).
@@ -13,12 +14,17 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
+BLOCK_BITS = 8  # blocks of 256 message numbers, each rendered by one task, in order
+PART_CHARS = 1 << 22  # a part this long is closed
 TURN = re.compile(re.escape(OPEN) + r"((?:[^\\\n]|\\.)*)\n(.*?)" + re.escape(CLOSE) + "\n", re.S)
 
 
@@ -31,73 +37,135 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.S)
 
 
-def fold(events: list[dict]) -> list[tuple[str, str]]:
-    """``(role, text)`` of the final messages; events in order of their sequence."""
-    roles: dict[int, str] = {}
-    texts: dict[int, list[str]] = {}
-    for e in events:
-        parts = texts.setdefault(e["message"], [])
-        if e["kind"] == "open":
-            roles[e["message"]] = e["role"] or ""
-        elif e["kind"] in ("edit", "regenerate"):
-            parts.clear()
-        if e["kind"] in ("delta", "edit"):
-            parts.append(e["text"] or "")
-    return [(roles.get(m, ""), "".join(texts[m])) for m in sorted(texts)]
-
-
-def render(messages: list[tuple[str, str]]) -> tuple[str, list[dict]]:
-    """The transcript and the spans (in code points) of the assistant's texts."""
-    out, spans, at = [], [], 0
-    for role, text in messages:
-        head, body = f"{OPEN}{escape(role).replace(chr(10), chr(92) + chr(10))}\n", escape(text)
-        at += len(head)
+class Part:
+    """A piece of a transcript: whole turns, of which the first may go on from the part before."""
+
+    def __init__(self, continued: bool = False):
+        self.continued = continued
+        self.out: list[str] = []
+        self.spans: list[dict] = []
+        self.size = 0
+
+    def write(self, text: str) -> None:
+        self.out.append(text)
+        self.size += len(text)
+
+    def open(self, role: str) -> None:
+        self.write(f"{OPEN}{escape(role).replace(chr(10), chr(92) + chr(10))}\n")
+        self.start, self.last = self.size, ""
+
+    def add(self, text: str) -> None:
+        # A mark may also be put together from the end of one text and the start of the next.
+        self.write("\\" * (self.last == "<" and text[0] == "|") + escape(text))
+        self.last = text[-1]
+
+    def close(self, role: str) -> None:
         if role == "assistant":
-            spans.append({"start": at, "end": at + len(body)})
-        at += len(body) + len(CLOSE) + 1
-        out += [head, body, CLOSE, "\n"]
-    return "".join(out), spans
+            self.spans.append({"start": self.start, "end": self.size})
+        self.write(f"{CLOSE}\n")
+
 
+def render(rows: Iterable[tuple], part_chars: int) -> Iterator[tuple[int | None, int, int, Part]]:
+    """``(conv_id, block, number, part)`` from sorted rows.
 
-def format_conversations(events: DataFrame) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``formatted`` and ``loss_spans``.
+    Rows are conversation, block of messages, message, its role, what tells events
+    apart, and last the text that the event leaves in the message.
+    """
+    for (conv, block), in_block in groupby(rows, itemgetter(0, 1)):
+        number, part = 0, Part()
+        for (_, role), events in groupby(in_block, itemgetter(2, 3)):
+            if part.size >= part_chars:
+                yield conv, block, number, part
+                number, part = number + 1, Part()
+            part.open(role)
+            for event, _ in groupby(events):  # exact repeats are neighbours
+                text = event[-1] or ""
+                for i in range(0, len(text), part_chars):
+                    if part.size >= part_chars:
+                        part.close(role)
+                        yield conv, block, number, part
+                        number, part = number + 1, Part(continued=True)
+                        part.open(role)
+                    part.add(text[i:i + part_chars])
+            part.close(role)
+        yield conv, block, number, part
+
+
+def format_conversations(events: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+    """Transcripts as ``formatted`` with ``loss_spans``, by ``conv_id``, ``block`` and ``part``.
 
     ``events`` has ``conv_id``, ``seq``, ``message`` (its number), ``kind``, ``role``
     and ``text``.  Exact repeats of an event count once, a NULL text is empty, and
     events without a conversation form one of their own.
+
+    A conversation is one row, unless its message numbers lie in several blocks of 256
+    or it has more than ``part_chars`` characters.  Its rows then follow each other in
+    the order of ``block`` and ``part``.  A turn that does not fit is closed and opened
+    again in the next part, which is ``continued``.  Spans count from the start of the row.
     """
+    # What a message ends as is known before its text streams by: its last role, and the last
+    # event that dropped the text so far.
+    message = Window.partitionBy("conv_id", "message")
+    event = F.struct("seq", "kind", "role", "text")
+    opened = F.max(F.when(F.col("kind") == "open", F.struct("seq", "role"))).over(message)
+    dropped = F.max(F.when(F.col("kind").isin("edit", "regenerate"), event)).over(message)
+    stays = F.col("kind").isin("delta", "edit") & (F.col("dropped").isNull() | (
+        event >= F.col("dropped")))
+    rows = events.withColumn("opened", opened).withColumn("dropped", dropped).select(
+        "conv_id", F.shiftright(F.coalesce("message", F.lit(0)), BLOCK_BITS).cast("long").alias(
+            "block"), "message",
+        F.coalesce("opened.role", F.lit("")).alias("speaker"), "seq", "kind", "role",
+        F.when(stays, F.col("text")).alias("text"))
 
     def build(batches):
-        for batch in batches:
-            made = [render(fold(x)) for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([m[0] for m in made], pa.string()),
-                pa.array([m[1] for m in made], pa.list_(pa.struct(
+        def read():
+            for batch in batches:
+                yield from zip(*(c.to_pylist() for c in batch.columns))
+
+        def table(made):
+            return pa.RecordBatch.from_arrays([
+                pa.array([m[0] for m in made], pa.int64()), pa.array([m[1] for m in made], pa.int64()),
+                pa.array([m[2] for m in made], pa.int64()),
+                pa.array([m[3].continued for m in made], pa.bool_()),
+                pa.array(["".join(m[3].out) for m in made], pa.string()),
+                pa.array([m[3].spans for m in made], pa.list_(pa.struct(
                     [("start", pa.int64()), ("end", pa.int64())])))],
-                ["conv_id", "formatted", "loss_spans"])
+                ["conv_id", "block", "part", "continued", "formatted", "loss_spans"])
 
-    event = F.struct("seq", "message", "kind", "role", "text")
-    return events.groupBy("conv_id").agg(F.array_distinct(F.sort_array(F.collect_list(event))).alias(
-        "events")).mapInArrow(
-        build, "conv_id long, formatted string, loss_spans array<struct<start:long,end:long>>")
+        made, size = [], 0
+        for row in render(read(), part_chars):
+            made.append(row)
+            size += row[3].size
+            if size >= PART_CHARS or len(made) >= 1000:
+                yield table(made)
+                made, size = [], 0
+        yield table(made)
+
+    return rows.repartition("conv_id", "block").sortWithinPartitions(*rows.columns).mapInArrow(
+        build, "conv_id long, block long, part long, continued boolean, formatted string, "
+        "loss_spans array<struct<start:long,end:long>>")
 
 
 def digests(formatted: DataFrame) -> DataFrame:
-    """Read transcripts back: counts and checksums of their turns and of the masked text."""
+    """Read transcripts back: counts and checksums of their turns and of the masked text.
+
+    One row per row of transcripts; a turn counts where it starts.
+    """
 
     def read(batches):
         for batch in batches:
             rows = []
-            for text, spans in zip(*(batch.column(i).to_pylist() for i in (1, 2))):
+            for continued, text, spans in zip(*(batch.column(i).to_pylist() for i in (3, 4, 5))):
                 turns = [(unescape(r), unescape(t)) for r, t in TURN.findall(text)]
                 loss = "".join(unescape(text[s["start"]:s["end"]]) for s in spans)
                 every = "".join(f"{r}\n{t}\n" for r, t in turns)
-                rows.append((len(turns), hashlib.sha256(every.encode()).hexdigest(), len(loss),
-                             hashlib.sha256(loss.encode()).hexdigest(), len(text)))
+                rows.append((len(turns) - continued, hashlib.sha256(every.encode()).hexdigest(),
+                             len(loss), hashlib.sha256(loss.encode()).hexdigest(), len(text)))
             names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *[
                 pa.array([r[i] for r in rows], pa.string() if "sha" in n else pa.int64())
-                for i, n in enumerate(names)]], ["conv_id", *names])
+                for i, n in enumerate(names)]], ["conv_id", "block", "part", *names])
 
-    return formatted.mapInArrow(read, "conv_id long, n_turns long, turns_sha256 string, "
-                                "loss_chars long, loss_sha256 string, formatted_chars long")
+    return formatted.mapInArrow(read, "conv_id long, block long, part long, n_turns long, "
+                                "turns_sha256 string, loss_chars long, loss_sha256 string, "
+                                "formatted_chars long")

@@ -93,3 +93,30 @@ def test_transcript_read_back(spark):
         f"user\n{attack}\nassistant\nno\n".encode()).hexdigest()
     assert rows[1].loss_sha256 == hashlib.sha256(b"no").hexdigest()
     assert rows[2].n_turns == rows[None].n_turns == 1
+
+
+def test_long_transcript_in_parts(spark):
+    # A made-up log without a conversation id: 600 messages, and a long one that is cut.
+    long = "ab<|\\" * 100
+    log = [(None, 2 * m + i, m, kind, "assistant" if m % 2 else "user", text)
+           for m in range(600) for i, (kind, text) in enumerate([("open", None), ("delta", f"t{m}<")])]
+    log += [(None, 9000, 599, "edit", None, long), (None, 9001, 599, "delta", None, "<"),
+            (None, 9002, 599, "delta", None, "|im_end|>")]
+    events = spark.createDataFrame(
+        log, "conv_id long, seq long, message long, kind string, role string, text string")
+    whole = chat_format.format_conversations(events).orderBy("block", "part").collect()
+    assert len(whole) == 3
+    parts = chat_format.format_conversations(events, part_chars=150).orderBy("block", "part").collect()
+    assert max(len(r.formatted) for r in parts) < 600
+    want = [("assistant" if m % 2 else "user", f"t{m}<") for m in range(599)]
+    want.append(("assistant", long + "<|im_end|>"))
+    for rows in (whole, parts):
+        turns, loss = [], ""
+        for r in rows:
+            found = [tuple(map(chat_format.unescape, t)) for t in chat_format.TURN.findall(r.formatted)]
+            if r.continued:
+                turns[-1] = (turns[-1][0], turns[-1][1] + found.pop(0)[1])
+            turns += found
+            loss += "".join(chat_format.unescape(r.formatted[s.start:s.end]) for s in r.loss_spans)
+        assert turns == want
+        assert loss == "".join(t for role, t in want if role == "assistant")
