@@ -21,6 +21,7 @@ from ledgerline.llm.tables import saved
 SEED_WORDS = ["ads", "adult", "bet", "bets", "casino", "pills", "poker", "porn", "sex", "spam",
               "viagra", "xxx"]
 MAX_WORD = 20
+WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # letters of all scripts make words
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -67,14 +68,14 @@ def host_words(hosts: DataFrame, text: DataFrame) -> DataFrame:
     Each part of a host gets only the counts of its own substrings, so no
     dictionary is sent around, however many words the text has.
     """
-    parts = saved(hosts.select("host", F.posexplode(F.split("host", r"[^a-z0-9]+")).alias(
+    parts = saved(hosts.select("host", F.posexplode(F.split(F.lower("host"), WORD_BREAK)).alias(
         "i", "part")).where("part != ''"), "host-parts")
     distinct = parts.select("part").distinct()
     spans = distinct.select("part", F.explode(F.sequence(F.lit(1), F.length("part"))).alias("a")
                             ).select("part", "a", F.explode(F.sequence(F.lit(1), F.least(
         F.lit(MAX_WORD), F.length("part") - F.col("a") + 1))).alias("n")).select(
         "part", F.expr("substring(part, a, n)").alias("word")).distinct()
-    counts = saved(text.select(F.explode(F.split(F.lower(text.columns[0]), r"[^a-z0-9]+")).alias(
+    counts = saved(text.select(F.explode(F.split(F.lower(text.columns[0]), WORD_BREAK)).alias(
         "word")).where("length(word) > 1").groupBy("word").count(), "word-counts")
     total = counts.agg(F.sum("count")).first()[0] or 1
 
@@ -102,13 +103,15 @@ def judged(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_id",
     host, path = host_and_path(F.col(url))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     rows = pages.select(key, host.alias("host"), path.alias("path"))
-    urls = rows.groupBy("host", "path").agg(F.count("*").alias("n"))
+    urls = rows.where("host != '' or path != ''").groupBy("host", "path").agg(F.count("*").alias("n"))
     words = host_words(rows.select("host").distinct(), pages.select(text))
     # Numbers in paths are all the same word.
-    in_path = F.filter(F.split(F.regexp_replace(F.lower("path"), "[0-9]+", "0"), "[^a-z0-9]+"),
+    in_path = F.filter(F.split(F.regexp_replace(F.lower("path"), "[0-9]+", "0"), WORD_BREAK),
                        lambda x: x != "")
     seeds = F.array(*map(F.lit, SEED_WORDS))
-    urls = saved(urls.join(words, "host").select(
+    # A host may have no words, and its paths count all the same.
+    urls = saved(urls.join(words, "host", "left").withColumn("words", F.coalesce(
+        "words", F.array().cast("array<string>"))).select(
         "host", "path", "n", F.arrays_overlap("words", seeds).cast("int").alias("bad"),
         F.concat("words", in_path).alias("words")), "url-words")
     tokens = urls.select("host", "path", "n", "bad", F.explode("words").alias("word"))

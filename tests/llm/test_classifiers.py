@@ -70,6 +70,16 @@ def test_verdicts_of_urls(spark):
     assert got[6][3] == got[10][3] == "block" and got[8][3] == got[9][3] == "allow"
 
 
+def test_paths_count_whatever_the_host(spark):
+    # Made-up addresses.
+    urls = ["http://cheap-bets.org/buy/bonus"] * 10 + ["http://garden.org/roses"] * 10 + [
+        "http://\u043f\u0440\u0438\u043c\u0435\u0440/buy/bonus", "http:///buy/bonus", "http://-/roses"]
+    pages = spark.createDataFrame([(i, u, "cheap bets in the garden") for i, u in enumerate(urls)],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judged(pages, []).collect()}
+    assert [got[i] for i in (0, 10, 20, 21, 22)] == ["block", "allow", "block", "block", "allow"]
+
+
 @given(st.text(st.sampled_from("\\<|>\nim_end start a"), max_size=40))
 def test_escape_is_reversible(text):
     assert chat_format.unescape(chat_format.escape(text)) == text
