@@ -5,6 +5,10 @@ each hashed to one of ``2 ** BITS`` weights.  FTRL-proximal keeps a learning rat
 weight and sets weights without enough evidence to exactly zero, so what is sent to
 the tasks stays small.  Labelled rows are dealt into shards that learn side by
 side; after each pass their states are averaged (iterative parameter mixing).
+
+Evidence is thus averaged over shards, not added up.  With the default settings a
+feature needs to occur in roughly one of 2,500 labelled rows to get a weight, however
+many rows there are; more rows make the weights steadier, not the rare words known.
 """
 
 from __future__ import annotations
