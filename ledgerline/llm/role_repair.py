@@ -14,6 +14,8 @@ the start of another, and their order never changes by what follows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 #: What follows each state of the grammar: the next state for each role's initial.
 GRAMMAR = {"empty": {"s": "system", "u": "user"}, "system": {"u": "user"},
            "user": {"a": "pair"}, "pair": {"u": "user"}}
@@ -94,10 +96,25 @@ def cheapest_repair(messages: bytes) -> tuple[int, str]:
     return cost, top.audit() + edits
 
 
-def repaired_roles(audit: str, first_is_system: bool) -> str:
-    """The initials of the repaired messages, which the audit determines.
+def edits_by_message(messages: int, audit: str) -> Iterator[tuple[int, str, str]]:
+    """``(place, edits, roles)`` of each message, from 1, that was not just kept.
 
-    ``first_is_system``: an odd number of messages remains, so it begins with a system message.
+    ``edits`` are the insertions before the message and its own edit, and behind the
+    last message also those at the end; ``roles`` has the initial that each edit
+    gives, or ``-`` for a deletion.  The audit determines them: with an odd number
+    of messages left, the first is the system's.
     """
     left = len(audit) - audit.count("D")
-    return ("s" if first_is_system else "") + "ua" * ((left - first_is_system) // 2)
+    given = -(left % 2)  # counts the messages from the first user message on
+    place, start, roles = 1, 0, ""
+    for end, edit in enumerate(audit, 1):
+        if edit == "D":
+            roles += "-"
+        else:
+            roles += "s" if given < 0 else "ua"[given % 2]
+            given += 1
+        if end < len(audit) and (edit == "I" or place == messages):
+            continue
+        if audit[start:end] != "K":
+            yield place, audit[start:end], roles
+        place, start, roles = place + 1, end, ""
