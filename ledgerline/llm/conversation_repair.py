@@ -97,7 +97,9 @@ def repaired_messages(marked: DataFrame) -> DataFrame:
     mark = (F.when(F.col("fault").isin("blank", "duplicate"), "-")
             .when(F.col("fault") == "truncated", F.upper(fit)).otherwise(fit))
     id_type = marked.schema["conv_id"].dataType.simpleString()
-    edits = (marked.select("conv_id", mark.alias("mark"), "place").repartition("conv_id")
+    # A stated number of parts, since so few bytes would else be put together into one task.
+    tasks = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edits = (marked.select("conv_id", mark.alias("mark"), "place").repartition(tasks, "conv_id")
              .sortWithinPartitions("conv_id", "place")
              .mapInArrow(_edits, f"conv_id {id_type}, place long, edits string, roles string")
              .withColumnsRenamed({"conv_id": "_conv", "place": "_place"}))
