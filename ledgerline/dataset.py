@@ -3,6 +3,7 @@
 Layout under ``root``:
 
   _loads/                       the ledger: one row per load and status
+  _claims/<load>                an empty file for each load id in use
   <table>/base                  appends made on top of an adopted table
   <table>/g<load>-<tag>/        a table written in full by a replace, upsert,
                                 type-2 or truncate load
@@ -19,6 +20,12 @@ ignore appended rows of loads without one.  It also keeps each
 table's cursor after the load (NULL when unset), which is how a full refresh
 or a truncate resets it.
 
+Load ids are exclusive: a load claims its id by creating a file under
+``_claims/`` that must not exist yet, so loads started together get two ids.
+
+A withdrawn load keeps its partition, but a ledger row names it and no reader of
+this dataset sees its rows; the next full write of the table leaves them out.
+
 An existing stage (tables and ledger written elsewhere) can be adopted as the
 base; the dataset then reads base rows plus its own.
 """
@@ -29,6 +36,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +50,7 @@ LEDGER = T.StructType(LOAD_LOG.fields + [T.StructField("tables", T.ArrayType(T.S
     T.StructField("location", T.StringType(), True),
     T.StructField("row_count", T.LongType(), True),
     T.StructField("cursor_value", T.TimestampNTZType(), True),
+    T.StructField("withdrawn_load_id", T.LongType(), True),
 ])), True)])
 
 # Dispositions whose ledger row names a folder holding the whole table.
@@ -57,6 +66,7 @@ class TableWrite:
     location: str | None
     row_count: int
     cursor_value: dt.datetime | None = None
+    withdrawn_load_id: int | None = None
 
 
 def spread_by_load(df: DataFrame) -> DataFrame:
@@ -95,6 +105,7 @@ class StageDataset:
         self.base_tables = dict(base_tables or {})
         self.base_ledger = base_ledger
         self._rows_cache: list | None = None
+        self._claims: set[int] = set()
 
     # ----------------------------------------------------------------- ledger
     @property
@@ -147,6 +158,11 @@ class StageDataset:
             out = out.unionByName(p)
         return out
 
+    def withdrawn_loads(self, table: str) -> set[int]:
+        """Ids of the loads whose rows were taken back from a table."""
+        return {int(r["withdrawn_load_id"]) for r in self._own_rows()
+                if r["table_name"] == table and r["withdrawn_load_id"] is not None}
+
     def _latest_own_row(self, table: str, dispositions: tuple[str, ...] | None = None):
         """The newest committed own ledger row for a table."""
         for row in self._own_rows():
@@ -184,8 +200,16 @@ class StageDataset:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
+        withdrawn = self.withdrawn_loads(table)
+        if withdrawn:
+            out = out.where(F.col("_load_id").isNull() | ~F.col("_load_id").isin(withdrawn))
         return out
 
+    def last_full_write(self, table: str) -> dt.datetime | None:
+        """When this dataset last wrote the table in full, if ever."""
+        row = self._latest_own_row(table, FULL_WRITES)
+        return None if row is None else row["inserted_at"]
+
     def cursor(self, table: str, derived=None):
         """The table's cursor: kept in the ledger, or derived for an adopted stage.
 
@@ -276,8 +300,38 @@ class StageDataset:
         return out.select(*[F.col(f.name).cast(f.dataType) for f in self.schemas[table].fields])
 
     # ------------------------------------------------------------ commit
+    def _claim(self, load_id: int) -> bool:
+        """Create the id's file; False if another load did so before."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_claims/{int(load_id)}")
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(path.getParent())
+        if files.getScheme() == "file":  # whose Hadoop client doesn't create files atomically
+            created = jvm.java.io.File(path.toUri().getPath()).createNewFile()
+        else:
+            try:
+                files.create(path, False).close()
+                created = True
+            except Py4JJavaError:
+                if not files.exists(path):
+                    raise
+                created = False
+        if created:
+            self._claims.add(int(load_id))
+        return created
+
+    def next_load(self, at: dt.datetime, least_id: int = 1) -> tuple[int, dt.datetime]:
+        """Claim the next free load id, and a time after that of every earlier load."""
+        last = self.ledger().agg(F.max("load_id"), F.max("inserted_at")).first()
+        load_id = max(int(least_id), int(last[0] or 0) + 1)
+        while not self._claim(load_id):
+            load_id += 1
+        return load_id, at if last[1] is None else max(at, last[1] + dt.timedelta(microseconds=1))
+
     def begin(self, load_id: int, at: dt.datetime) -> None:
-        """Record that a load started (status 1); it reserves the load id."""
+        """Record that a load started (status 1), under an id that no other load uses."""
+        if int(load_id) not in self._claims and not self._claim(load_id):
+            raise ValueError(f"load id {load_id} is in use; next_load gives a free one")
         self._write_ledger(load_id, 1, at, [])
 
     def commit(self, load_id: int, at: dt.datetime, writes: list[TableWrite]) -> None:
@@ -287,13 +341,15 @@ class StageDataset:
     def _write_ledger(self, load_id: int, status: int, at: dt.datetime,
                       writes: list[TableWrite]) -> None:
         # Timestamps travel as text so that no local time zone is applied.
-        tables = [(w.table_name, w.disposition, w.location, w.row_count, text_of(w.cursor_value))
+        tables = [(w.table_name, w.disposition, w.location, w.row_count, text_of(w.cursor_value),
+                   w.withdrawn_load_id)
                   for w in writes]
         frame = self.spark.createDataFrame(
             [(int(load_id), self.schema_name, status, text_of(at), self.schema_version, tables)],
             "load_id bigint, schema_name string, status int, inserted_at string, "
             "schema_version_hash string, tables array<struct<table_name: string, "
-            "disposition: string, location: string, row_count: bigint, cursor_value: string>>")
+            "disposition: string, location: string, row_count: bigint, cursor_value: string, "
+            "withdrawn_load_id: bigint>>")
         frame = frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER.fields])
         frame.coalesce(1).write.mode("append").parquet(self.ledger_path)
         self._rows_cache = None

@@ -76,10 +76,8 @@ def stream_current_state(spark: SparkSession, stage_path: str, ledger_path: str,
         return read_table_at(spark, ledger_path)
 
     def handle(batch: DataFrame, batch_id: int | None = None) -> None:
-        # Every step takes the next free load id, so no number of runs can use up a batch's.
-        load_id = max(state.committed_load_ids() | {int(base_load_id) - 1}) + 1
-        fold_batch(state, batch, ledger(), keys, load_id,
-                   at + dt.timedelta(microseconds=load_id - int(base_load_id)))
+        # The newest state is the one with the latest time, so each step comes after the last.
+        fold_batch(state, batch, ledger(), keys, *state.next_load(at, base_load_id))
 
     run_available(stream, handle, checkpoint, "current_state")
     handle(spark.createDataFrame([], STAGE_FACTS))

@@ -1,13 +1,11 @@
 """Continuous incremental load: source changes appended to the stage exactly once.
 
 Source rows arrive as a file stream.  Rows never updated (NULL ``modified``)
-are skipped.  Each micro-batch becomes one load: its id is the stream's base
-id plus the batch id, so a replayed batch maps to the same load.  A batch
-whose load is already committed is skipped; otherwise its distinct
-``(id, modified)`` versions not yet in a committed stage row are appended as
-that load's partition (rewriting only that partition) and a ledger row
-commits it.  Rows delivered twice, in one batch or across batches and
-restarts, are therefore appended once.
+are skipped.  Each micro-batch becomes one load with the next free id, whatever
+ids other loads took in the meantime.  Its distinct ``(id, modified)`` versions
+that no committed stage row has are appended as that load's partition, and a
+ledger row commits it.  A replayed batch, or rows delivered twice in one batch or
+across batches and restarts, therefore add nothing.
 """
 
 from __future__ import annotations
@@ -37,9 +35,6 @@ def stream_incremental_append(spark: SparkSession, source_path: str, ds: StageDa
     join_keys = list(keys) + [cursor]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_id = int(base_load_id) + int(batch_id)
-        if load_id in ds.committed_load_ids():
-            return
         versions = batch.dropDuplicates(join_keys).persist()
         low = versions.agg(F.min(cursor)).first()[0]
         if low is None:
@@ -47,8 +42,9 @@ def stream_incremental_append(spark: SparkSession, source_path: str, ds: StageDa
             return
         staged = (committed_rows(ds.table(table).where(F.col(cursor) >= ts_lit(low)),
                                  ds.ledger()).select(*join_keys).distinct())
-        fresh = versions.join(staged, join_keys, "left_anti")
-        when = at + dt.timedelta(microseconds=int(batch_id))
+        same = [versions[c].eqNullSafe(staged[c]) for c in join_keys]
+        fresh = versions.join(staged, same, "left_anti")
+        load_id, when = ds.next_load(at, base_load_id)
         ds.begin(load_id, when)
         folder, rows, top = ds.append(table, fresh, load_id, cursor=cursor)
         ds.commit(load_id, when, [TableWrite(table, "append", folder, rows, top)])
