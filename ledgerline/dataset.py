@@ -2,7 +2,7 @@
 
 Layout under ``root``:
 
-  _loads/                       the ledger: one row per load and status
+  _loads/<load>-<tag>/          the ledger: one row per load and status
   _claims/<load>                an empty file for each load id in use
   <table>/base                  appends made on top of an adopted table
   <table>/g<load>-<tag>/        a table written in full by a replace, upsert,
@@ -122,7 +122,8 @@ class StageDataset:
     def _own_ledger(self) -> DataFrame | None:
         if not self._exists(self.ledger_path):
             return None
-        return self.spark.read.schema(LEDGER).parquet(self.ledger_path)
+        return (self.spark.read.schema(LEDGER).option("recursiveFileLookup", "true")
+                .parquet(self.ledger_path))
 
     def _own_rows(self) -> list:
         """What this dataset's committed loads did to each table, newest first.
@@ -158,6 +159,10 @@ class StageDataset:
             out = out.unionByName(p)
         return out
 
+    def committed_writes(self, table: str) -> list:
+        """The ledger's rows for a table, newest first."""
+        return [r for r in self._own_rows() if r["table_name"] == table]
+
     def withdrawn_loads(self, table: str) -> set[int]:
         """Ids of the loads whose rows were taken back from a table."""
         return {int(r["withdrawn_load_id"]) for r in self._own_rows()
@@ -351,7 +356,8 @@ class StageDataset:
             "disposition: string, location: string, row_count: bigint, cursor_value: string, "
             "withdrawn_load_id: bigint>>")
         frame = frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER.fields])
-        frame.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        # A folder of its own, since writes into one folder at a time clear each other's files.
+        frame.coalesce(1).write.parquet(f"{self.ledger_path}/{int(load_id)}-{uuid.uuid4().hex[:8]}")
         self._rows_cache = None
 
 
