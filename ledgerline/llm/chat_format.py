@@ -146,26 +146,62 @@ def format_conversations(events: DataFrame, part_chars: int = PART_CHARS) -> Dat
         "loss_spans array<struct<start:long,end:long>>")
 
 
+class _Conversation:
+    """Running digests of one conversation, whose parts are read in order."""
+
+    def __init__(self, conv_id: int | None):
+        self.conv_id = conv_id
+        self.n_turns = self.loss_chars = self.formatted_chars = 0
+        self.turns, self.loss = hashlib.sha256(), hashlib.sha256()
+
+    def read(self, continued: bool, text: str, spans: list[dict]) -> None:
+        for turn in TURN.finditer(text):
+            if not continued:
+                # The line break after a text is due once its turn has ended.
+                self.turns.update(f"{chr(10) * (self.n_turns > 0)}{unescape(turn[1])}\n".encode())
+                self.n_turns += 1
+            self.turns.update(unescape(turn[2]).encode())
+            continued = False
+        for span in spans:
+            masked = unescape(text[span["start"]:span["end"]])
+            self.loss.update(masked.encode())
+            self.loss_chars += len(masked)
+        self.formatted_chars += len(text)
+
+    def row(self) -> tuple:
+        self.turns.update(b"\n" * (self.n_turns > 0))
+        return (self.conv_id, self.n_turns, self.turns.hexdigest(), self.loss_chars,
+                self.loss.hexdigest(), self.formatted_chars)
+
+
 def digests(formatted: DataFrame) -> DataFrame:
-    """Read transcripts back: counts and checksums of their turns and of the masked text.
+    """Read transcripts back: counts and checksums of each conversation's turns and masked text.
 
-    One row per row of transcripts; a turn counts where it starts.
+    One row for each conversation, however many parts it has.  They stream by in
+    order, so memory holds one part at a time.
     """
+    schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                        ("loss_chars", pa.int64()), ("loss_sha256", pa.string()),
+                        ("formatted_chars", pa.int64())])
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
     def read(batches):
+        current = None
         for batch in batches:
-            rows = []
-            for continued, text, spans in zip(*(batch.column(i).to_pylist() for i in (3, 4, 5))):
-                turns = [(unescape(r), unescape(t)) for r, t in TURN.findall(text)]
-                loss = "".join(unescape(text[s["start"]:s["end"]]) for s in spans)
-                every = "".join(f"{r}\n{t}\n" for r, t in turns)
-                rows.append((len(turns) - continued, hashlib.sha256(every.encode()).hexdigest(),
-                             len(loss), hashlib.sha256(loss.encode()).hexdigest(), len(text)))
-            names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *[
-                pa.array([r[i] for r in rows], pa.string() if "sha" in n else pa.int64())
-                for i, n in enumerate(names)]], ["conv_id", "block", "part", *names])
-
-    return formatted.mapInArrow(read, "conv_id long, block long, part long, n_turns long, "
-                                "turns_sha256 string, loss_chars long, loss_sha256 string, "
-                                "formatted_chars long")
+            done = []
+            for conv_id, *part in zip(*(column.to_pylist() for column in batch.columns)):
+                if current is None or conv_id != current.conv_id:
+                    if current:
+                        done.append(current.row())
+                    current = _Conversation(conv_id)
+                current.read(*part)
+            yield table(done)
+        if current:
+            yield table([current.row()])
+
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
+    return ordered.select("conv_id", "continued", "formatted", "loss_spans").mapInArrow(
+        read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+        "formatted_chars long")

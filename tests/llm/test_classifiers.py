@@ -120,6 +120,7 @@ def test_long_transcript_in_parts(spark):
     assert max(len(r.formatted) for r in parts) < 600
     want = [("assistant" if m % 2 else "user", f"t{m}<") for m in range(599)]
     want.append(("assistant", long + "<|im_end|>"))
+    schema = chat_format.format_conversations(events).schema
     for rows in (whole, parts):
         turns, loss = [], ""
         for r in rows:
@@ -130,3 +131,22 @@ def test_long_transcript_in_parts(spark):
             loss += "".join(chat_format.unescape(r.formatted[s.start:s.end]) for s in r.loss_spans)
         assert turns == want
         assert loss == "".join(t for role, t in want if role == "assistant")
+        [got] = chat_format.digests(spark.createDataFrame(rows, schema)).collect()
+        every = "".join(f"{role}\n{text}\n" for role, text in want)
+        assert (got.conv_id, got.n_turns, got.loss_chars) == (None, 600, len(loss))
+        assert got.turns_sha256 == hashlib.sha256(every.encode()).hexdigest()
+        assert got.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+
+
+def test_a_text_longer_than_a_part_is_one_conversation(spark):
+    # A made-up log whose second message fills more than one part.
+    text = "long \\<| text " * 400_000
+    log = [(7, 1, 1, "open", "user", None), (7, 2, 1, "delta", None, "hi"),
+           (7, 3, 2, "open", "assistant", None), (7, 4, 2, "delta", None, text)]
+    formatted = chat_format.format_conversations(spark.createDataFrame(
+        log, "conv_id long, seq long, message long, kind string, role string, text string"))
+    assert formatted.count() > 1
+    [got] = chat_format.digests(formatted).collect()
+    assert (got.n_turns, got.loss_chars) == (2, len(text))
+    assert got.loss_sha256 == hashlib.sha256(text.encode()).hexdigest()
+    assert chat_format.digests(formatted.limit(0)).count() == 0
