@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.spans import FOLD, SPACE, blocks, chained, mix, runs, span_hashes
-from ledgerline.llm.tables import saved
+from ledgerline.llm.tables import saved, small_side
 
 SLOTS, BAND = 128, 4  # a pair at 0.75 shares none of the 32 bands in 5 of a million cases
 SHINGLE = 5
@@ -76,6 +76,16 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return slots.reshape(n, SLOTS)
 
 
+def set_digests(shingles: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Two digests of each set, which don't depend on the order of its shingles."""
+    digests = []
+    for salt in (1, 2):
+        sums = np.zeros(len(shingles) + 1, np.uint64)
+        np.cumsum(mix(shingles + np.uint64(salt << 50)), out=sums[1:])
+        digests.append((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64))
+    return digests
+
+
 def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row ``key``, ``n_shingles``, two digests of the set, and a hash for each band."""
 
@@ -87,14 +97,9 @@ def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
                 bands = np.arange(SLOTS // BAND, dtype=np.uint64)[None, :].repeat(len(n), 0)
                 for k in range(BAND):
                     bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + slots[:, k::BAND])
-                digests = []
-                for salt in (1, 2):
-                    sums = np.zeros(len(shingles) + 1, np.uint64)
-                    np.cumsum(mix(shingles + np.uint64(salt << 50)), out=sums[1:])
-                    digests.append((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, len(n)), pa.array(n.astype(np.int64)),
-                    *map(pa.array, digests), pa.ListArray.from_arrays(
+                    *map(pa.array, set_digests(shingles, offsets)), pa.ListArray.from_arrays(
                         pa.array(np.arange(len(n) + 1, dtype=np.int32) * bands.shape[1]),
                         pa.array(np.ascontiguousarray(bands).view(np.int64).ravel()))],
                     [key, "n_shingles", "digest_a", "digest_b", "bands"])
@@ -107,19 +112,22 @@ def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
 
 
 def full_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row ``key`` and its whole set ``shingles``."""
+    """Per row ``key``, its whole set ``shingles`` and the set's two digests."""
 
     def collect(batches):
         for batch in batches:
             for row, shingles, offsets in shingle_sets(batch.column(1)):
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, len(offsets) - 1), pa.ListArray.from_arrays(
-                        pa.array(offsets.astype(np.int32)), pa.array(shingles.view(np.int64)))],
-                    [key, "shingles"])
+                        pa.array(offsets.astype(np.int32)), pa.array(shingles.view(np.int64))),
+                    *map(pa.array, set_digests(shingles, offsets))],
+                    [key, "shingles", "digest_a", "digest_b"])
 
     return docs.select(F.col(f"`{key}`"), F.col(f"`{text}`").cast("string")).mapInArrow(
         collect, T.StructType([T.StructField(key, docs.schema[key].dataType),
-                               T.StructField("shingles", T.ArrayType(T.LongType()))]))
+                               T.StructField("shingles", T.ArrayType(T.LongType())),
+                               T.StructField("digest_a", T.LongType()),
+                               T.StructField("digest_b", T.LongType())]))
 
 
 def compared(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -195,9 +203,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     rows = saved(sketches(docs.where(F.col(f"`{key}`").isNotNull()), key, text), "sketches").select(
         F.col(key).cast("long").alias("id"), "n_shingles", "digest_a", "digest_b", "bands")
-    documents = rows.groupBy("id").agg(F.max(F.struct("n_shingles", "digest_a", "digest_b"))
-                                       .alias("s")).select("id", "s.*")
     digest = ["n_shingles", "digest_a", "digest_b"]
+    sets_of_key = rows.groupBy("id").agg(F.max(F.struct(*digest)).alias("s"), F.min(F.struct(*digest)).alias("other"))
+    documents = sets_of_key.select("id", "s.*")
+    # The other texts of a key that repeats take no part.
+    several = small_side(saved(sets_of_key.where("s != other").select(F.col("id").alias("_id"), "s"), "several-texts"))
+    rows = rows.join(several, (F.col("id") == F.col("_id")) & (F.struct(*digest) != F.col("s")), "left_anti")
     classes = saved(rows.where("n_shingles > 0").groupBy(*digest).agg(
         F.min("id").alias("rep"), F.first("bands").alias("bands")), "equal-sets")
 
@@ -208,7 +219,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     ids = members.select(F.col("rep").alias("id")).distinct()
     wanted = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t"))
     sets = saved(full_sets(wanted.join(ids, "id", "left_semi"), "id", "t").groupBy("id").agg(
-        F.max_by("shingles", F.size("shingles")).alias("shingles")), "shingle-sets")
+        F.max_by("shingles", F.struct(F.size("shingles"), "digest_a", "digest_b")).alias("shingles")),
+        "shingle-sets")
 
     links = tested = None
     groups = members.sparkSession.createDataFrame([], "id long, component long")

@@ -3,12 +3,14 @@
 The byte-level tokenizer splits a text before it merges bytes, and in some places
 it does so whatever stands around them (see ``cuts``).  So a text can be cut there,
 every distinct piece encoded once, and the ids put together again: they are the
-ids of the whole text.
+ids of the whole text.  A text that spells out an added token, such as an end mark,
+gets that token's id, as the library has it.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -87,7 +89,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()),
+                       key=len, reverse=True)
+        self.added = re.compile("|".join(map(re.escape, added)).encode()) if added else None
         self.memory = Memory()
 
     def _learn(self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray,
@@ -109,13 +113,31 @@ class Encoder:
         self.memory.add(keys, sizes, np.fromiter((i for x in ids for i in x), np.uint32,
                                                  int(sizes.sum())))
 
+    def _apart(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The starts of pieces, with each added token that a text spells out as one piece.
+
+        The tokenizer takes these out before it splits the rest.
+        """
+        found = [m.span() for m in self.added.finditer(data)] if self.added else []
+        # A name put together from the end of one text and the start of the next is none.
+        found = [(a, b) for a, b in found if np.searchsorted(offsets, a, "right") == np.searchsorted(offsets, b)]
+        if not found:
+            return starts
+        cut = np.zeros(len(data) + 1, bool)
+        cut[starts] = True
+        for a, b in found:
+            cut[a:b + 1] = False
+        for a, b in found:
+            cut[a] = cut[b] = True
+        return np.flatnonzero(cut[:-1])
+
     def encode(self, texts: pa.Array):
         """Yield ``(first row, ids, offsets)`` for runs of texts; NULL has no ids."""
         for row, data, offsets in blocks(texts):
             if not len(data):
                 yield row, np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
                 continue
-            starts = cuts(data, offsets)
+            starts = self._apart(data, offsets, cuts(data, offsets))
             ends = np.append(starts[1:], len(data))
             keys = span_hashes(data, starts, ends)
             at = self.memory.find(keys)

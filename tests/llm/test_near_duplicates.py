@@ -47,6 +47,15 @@ def test_groups_of_odd_rows(spark):
     assert {0, 4, 6, 7, None} <= {r.doc_id for r in kept.collect()}
 
 
+def test_a_key_with_two_texts(spark):
+    """Its longer text counts, and the links of other documents don't suffer."""
+    base, other = odd_rows.prose(1, 80), odd_rows.prose(2, 90)
+    texts = [(1, base), (1, other), (5, base), (6, odd_rows.edited(base, 3, 1)), (7, odd_rows.edited(other, 4, 1))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()}
+    assert got == {1: 1, 5: 5, 6: 5, 7: 1}
+
+
 def test_groups_of_table(spark, sf0001):
     compare(odd_rows.table(spark, sf0001, "documents"))
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from ledgerline.llm.packing import pack, plan_sequences, token_pieces
 from ledgerline.llm.token_files import read_checksums, read_metadata, write_token_files
@@ -17,15 +18,17 @@ from ledgerline.session import fresh_dir
 from tests.llm import odd_rows
 
 SIGNS = st.text(st.sampled_from("ab Zé×ñ'1.,*…\n\t\r\x0b\x1c\u0085  　<|>"), max_size=30)
+MARKED = st.lists(SIGNS | st.sampled_from(["<|endoftext|>", "<|endof", "text|>"]), max_size=6).map("".join)
+TOKENIZER = Tokenizer.from_file(vocabulary_path())
 
 
 def whole(texts: list) -> list[list[int]]:
-    return [e.ids for e in encoder(vocabulary_path()).tokenizer.encode_batch(
+    return [e.ids for e in TOKENIZER.encode_batch(
         [t or "" for t in texts], add_special_tokens=False)]
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(SIGNS | st.none(), max_size=6))
+@given(st.lists(SIGNS | MARKED | st.none(), max_size=6))
 def test_pieces_encode_like_whole_texts(texts):
     got = []
     for _, ids, offsets in encoder(vocabulary_path()).encode(pa.array(texts, pa.string())):
@@ -33,6 +36,12 @@ def test_pieces_encode_like_whole_texts(texts):
     assert got == whole(texts)
 
 
+def test_an_added_token_in_a_text_gets_its_id():
+    [(_, ids, _)] = encoder(vocabulary_path()).encode(pa.array(["a <|endoftext|> b", "<|endof", "text|>"]))
+    assert ids.tolist() == sum(whole(["a <|endoftext|> b", "<|endof", "text|>"]), [])
+    assert ids.tolist()[2] == 50256
+
+
 def crc(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
