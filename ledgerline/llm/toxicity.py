@@ -3,12 +3,11 @@
 Features are single words, neighbouring pairs and pairs with one word skipped,
 each hashed to one of ``2 ** BITS`` weights.  FTRL-proximal keeps a learning rate per
 weight and sets weights without enough evidence to exactly zero, so what is sent to
-the tasks stays small.  Labelled rows are dealt into shards that learn side by
-side; after each pass their states are averaged (iterative parameter mixing).
+the tasks stays small.
 
-Evidence is thus averaged over shards, not added up.  With the default settings a
-feature needs to occur in roughly one of 2,500 labelled rows to get a weight, however
-many rows there are; more rows make the weights steadier, not the rare words known.
+The weights are learned from a sample of the labelled rows, of at most about
+``max_rows``: enough to know the words that matter, and the same work however large
+the tables are.  All rows are scored.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ from ledgerline.llm.tables import saved
 BITS = 18
 WORD = byte_table(bytes([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]))
 ALPHA, BETA, L1, L2 = 0.3, 1.0, 8.0, 0.01
-CHUNK = 1 << 14
 
 
 def features(texts: pa.Array):
@@ -57,93 +55,68 @@ def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         (BETA + np.sqrt(n)) / ALPHA + L2))
 
 
-def whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each shard as one table; the rows come sorted by ``shard``."""
-    held, number = [], None
-    for batch in batches:
-        numbers = batch.column("shard").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)]
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            if a == b:
-                continue
-            if held and numbers[a] != number:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-            number = numbers[a]
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def chance(w: np.ndarray) -> float:
     """The probability for a text with the feature weights ``w``."""
     return float(1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))))
 
 
+def sampled_labels(labels: DataFrame, key: str, label: str, max_rows: int) -> DataFrame:
+    """``k`` and ``y`` of about ``max_rows`` keys, or of all if there are fewer.
+
+    Keys are chosen by their hash.  One with several labels has the highest.
+    """
+    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("k")).agg(
+        F.max(F.col(label).cast("double")).alias("y"))
+    steps = 1 << 40
+    share = min(1.0, max_rows / max(1, known.count()))
+    return known.where(F.pmod(F.xxhash64("k"), F.lit(steps)) < int(share * steps))
+
+
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-          label: str = "toxic", shard_rows: int = 5000, passes: int = 4) -> np.ndarray:
-    """The weights learned from all rows with a label; the last one is the bias.
+          label: str = "toxic", max_rows: int = 20_000, passes: int = 4) -> np.ndarray:
+    """The weights learned from a sample of the rows with a label; the last one is the bias.
 
-    NULL labels and keys are left out; without labels all weights are zero.
-    Each shard holds about ``shard_rows`` rows, however many rows are labelled.
+    NULL labels and keys are left out; without labels all weights are zero.  A key
+    with several texts is learned from one of them.
     """
-    known = labels.where(F.col(label).isNotNull()).select(
-        F.col(key).alias("k"), F.col(label).cast("double").alias("y")).distinct()
     size = (1 << BITS) + 1
 
     def extract(batches):
         for batch in batches:
             for row, slots, offsets in features(batch.column(1)):
+                n = len(offsets) - 1
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(row, len(offsets) - 1), pa.ListArray.from_arrays(
-                        pa.array(offsets.astype(np.int32)), pa.array(slots))], ["k", "slots"])
+                    batch.column(0).slice(row, n), batch.column(2).slice(row, n), pa.ListArray.from_arrays(
+                        pa.array(offsets.astype(np.int32)), pa.array(slots))], ["k", "y", "slots"])
 
-    schema = T.StructType([T.StructField("k", docs.schema[key].dataType),
+    schema = T.StructType([T.StructField("k", docs.schema[key].dataType), T.StructField("y", T.DoubleType()),
                            T.StructField("slots", T.ArrayType(T.IntegerType()))])
-    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).join(known.select("k"), "k",
-                                                                          "left_semi")
-    shards = max(1, -(-docs.select(F.col(key).alias("k")).join(known, "k").count() // shard_rows))
-    # A shard lies together in one file, so that the passes need no shuffle of the rows.
-    # One that is cut where a large file is split learns as two.
-    rows = saved(rows.mapInArrow(extract, schema).join(known, "k").withColumn(
-        "shard", F.pmod(F.xxhash64("k"), F.lit(shards))).repartition("shard").sortWithinPartitions(
-        "shard", "k", "y"), "toxicity-shards")
+    sample = F.broadcast(sampled_labels(labels, key, label, max_rows))  # 16 bytes a row
+    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).join(sample, "k").select("k", "t", "y")
+    # Mixed by hash, so that a pass meets both labels all along.
+    rows = saved(rows.mapInArrow(extract, schema).groupBy("k", "y").agg(F.max("slots").alias("slots"))
+                 .repartition(1).sortWithinPartitions(F.xxhash64("k", F.lit(1)), "k"), "toxicity-sample")
     state = np.zeros((2, size))
-    for step in range(passes):
+    for _ in range(passes):
         shared = docs.sparkSession.sparkContext.broadcast(state)
 
-        def train(table: pa.Table) -> pa.Table:
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             z, n = shared.value.copy()
-            slots, y = table.column("slots").combine_chunks(), table.column("y").to_numpy()
-            at, flat = np.asarray(slots.offsets), np.asarray(slots.values)
-            for i in np.random.default_rng(step).permutation(len(y)):
-                x = np.append(flat[at[i]:at[i + 1]], size - 1)
-                w = weights(z[x], n[x])
-                g = chance(w) - y[i]
-                z[x] += g - (np.sqrt(n[x] + g * g) - np.sqrt(n[x])) / ALPHA * w
-                n[x] += g * g
-            parts = -(-size // CHUNK)
-            return pa.table({"chunk": pa.array(range(parts), pa.int64()), "state": pa.array(
-                [np.stack([z, n])[:, c * CHUNK:(c + 1) * CHUNK].tobytes() for c in range(parts)],
-                pa.binary())})
-
-        def average(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, count = 0, 0
-            for batch in tables:
-                for cell in batch.column("state"):
-                    total, count = total + np.frombuffer(cell.as_buffer()), count + 1
-            yield pa.RecordBatch.from_arrays([batch.column("chunk").slice(0, 1), pa.array(
-                [(total / count).tobytes()], pa.binary())], ["chunk", "state"])
-
-        def train_all(batches):
-            for table in whole_shards(batches):
-                yield from train(table).to_batches()
-
-        mixed = rows.mapInArrow(train_all, "chunk long, state binary").groupBy(
-            "chunk").applyInArrow(average, "chunk long, state binary").collect()  # 4 MB in all
-        for r in mixed:
-            part = np.frombuffer(r["state"]).reshape(2, -1)
-            state[:, r["chunk"] * CHUNK:r["chunk"] * CHUNK + part.shape[1]] = part
+            for batch in batches:
+                y, slots = batch.column("y").to_numpy(), batch.column("slots")
+                at, flat = np.asarray(slots.offsets), np.asarray(slots.values)
+                for i in range(len(y)):
+                    x = np.append(flat[at[i]:at[i + 1]], size - 1)
+                    w = weights(z[x], n[x])
+                    g = chance(w) - y[i]
+                    z[x] += g - (np.sqrt(n[x] + g * g) - np.sqrt(n[x])) / ALPHA * w
+                    n[x] += g * g
+            yield pa.record_batch({"state": pa.array([np.stack([z, n]).tobytes()], pa.binary())})
+
+        # The state, 4 MB, comes back to start the next pass; rows stream by.
+        trained = rows.coalesce(1).mapInArrow(train, "state binary").collect()
+        if trained:
+            state = np.frombuffer(trained[0]["state"]).reshape(2, size)
     return weights(*state)
 
 
