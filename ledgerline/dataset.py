@@ -59,7 +59,10 @@ FULL_WRITES = ("replace", "merge", "scd2", "truncate")
 
 @dataclass
 class TableWrite:
-    """What one load did to one table, as listed in its ledger row."""
+    """What one load did to one table, as listed in its ledger row.
+
+    ``rows_taken`` from the source is for the caller; the ledger doesn't keep it.
+    """
 
     table_name: str
     disposition: str
@@ -67,6 +70,7 @@ class TableWrite:
     row_count: int
     cursor_value: dt.datetime | None = None
     withdrawn_load_id: int | None = None
+    rows_taken: int | None = None
 
 
 def spread_by_load(df: DataFrame) -> DataFrame:

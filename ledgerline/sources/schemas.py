@@ -51,6 +51,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "load_log": LOAD_LOG,
     "fact_updates": FACT_UPDATES,
     "fact_inserts": FACT_INSERTS,
+    "fact_changes": SRC_FACTS,
     "raw_feed": RAW_FEED,
 }
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import loads
 from ledgerline.plans.continued import continue_loads, open_dataset, rows_by_run
+from ledgerline.plans.runs import upsert_delivery
 from ledgerline.plans.withdrawal import WITHDRAW_LARGEST_LOAD_SQL, withdraw_load, withdraw_load_job
 from ledgerline.session import fresh_dir
 from ledgerline.sources.schemas import SRC_DICT2, SRC_FACTS
@@ -103,3 +105,18 @@ def test_a_load_whose_past_was_overwritten_stays(spark):
     loads.replace_load(ds, "stage_facts", facts(spark, {1: 1}), *ds.next_load(DAY))
     with pytest.raises(ValueError, match="in full"):
         withdraw_load(ds, first, *ds.next_load(DAY))
+
+
+def test_a_delivery_in_any_order_and_division_gives_one_result(spark):
+    values = [(7, 1, 1, "a", DAY, day(3)), (7, 2, 1, "b", DAY, day(3)), (7, 2, 1, "b", day(1), day(3)),
+              (7, 3, 1, "late", DAY, day(1)), (7, 1, 1, "a", DAY, day(3)), (8, 1, None, None, DAY, day(1))]
+    results = []
+    for rows, parts in ((values, 1), (values[::-1], 5)):
+        ds = open_dataset(spark, fresh_dir(spark, "delivery"))
+        loads.replace_load(ds, "stage_facts", facts(spark, {7: 9, 9: 1}), *ds.next_load(DAY))
+        delivery = spark.createDataFrame(rows, SRC_FACTS).repartition(parts)
+        for _ in range(2):  # the second time, nothing changes
+            got = upsert_delivery(ds, delivery, *ds.next_load(DAY)).select(*SRC_FACTS.fieldNames())
+            results.append(sorted(map(tuple, got.collect())))
+    best = max(values[:3], key=lambda r: (hashlib.sha256(f"{r[1]}|{r[2]}|{r[3]}".encode()).hexdigest(), r[4]))
+    assert results == [[best, values[-1], (9, 1, 1, "9 on 1", DAY, day(1))]] * 4

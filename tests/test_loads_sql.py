@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from ledgerline.plans import loads, source_activity as sa
+from ledgerline.plans import loads, runs, source_activity as sa
 from tests.support import assert_same, duck_connection
 
 CASES = [
@@ -25,6 +25,8 @@ CASES = [
     (loads.scd2_adopt_appended_job, loads.SCD2_ADOPT_RETIRE_SQL),
     (loads.clear_stage_job, loads.CLEAR_STAGE_SQL),
     (loads.independent_table_loads_job, loads.INDEPENDENT_TABLE_LOADS_SQL),
+    (runs.configured_load_job, runs.CONFIGURED_LOAD_SQL),
+    (runs.upsert_delivery_job, runs.UPSERT_DELIVERY_SQL),
     (sa.modified_rows_job, sa.MODIFIED_ROWS_SQL),
     (sa.first_rows_by_key_job, sa.FIRST_ROWS_BY_KEY_SQL),
     (sa.scan_source_tables_job, sa.SCAN_SOURCE_TABLES_SQL),
