@@ -38,8 +38,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1024 token ids."""
-    return packing.pack(packing.token_pieces(docs).drop("ids"))
+    """Sequences of 1024 token ids, in pieces: each with its ids and where it lies."""
+    return packing.pack(packing.token_pieces(docs))
 
 
 STAGES = [
