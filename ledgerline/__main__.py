@@ -5,14 +5,15 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ledgerline.plans import checks, current_state, feed, loads, reports, source_activity
+from ledgerline.plans import (checks, current_state, feed, loads, reports, runs, source_activity,
+                              withdrawal)
 from ledgerline.session import build_session
 from ledgerline.sources import database
 from ledgerline.streaming import current_state as stream_state
 from ledgerline.streaming import feed_validation, incremental
 
-MODULES = [current_state, reports, checks, loads, source_activity, feed, database,
-           incremental, stream_state, feed_validation]
+MODULES = [current_state, reports, checks, loads, runs, withdrawal, source_activity, feed,
+           database, incremental, stream_state, feed_validation]
 
 
 def jobs() -> dict:
