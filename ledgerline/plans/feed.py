@@ -20,7 +20,7 @@ from ledgerline.operators.schema import evolve_schema
 from ledgerline.plans.params import next_load
 from ledgerline.session import fresh_dir
 from ledgerline.sources.feed import (
-    RESOURCE_COLUMNS, field_presence, field_type, key_check, parse_payload, schema_of,
+    RESOURCE_COLUMNS, all_fields, column_names, field_presence, key_check, parse_payload, schema_of,
     typed_field, typed_rows,
 )
 from ledgerline.sources.tables import Tables, read_table
@@ -139,7 +139,7 @@ def feed_schema_evolution(raw_feed: DataFrame, ds: StageDataset | None = None,
 
     Each resource's table is rebuilt from the rows without new fields plus
     the rows that carry them, the new fields added as nullable text columns;
-    earlier rows read NULL there.
+    earlier rows read NULL there.  See ``column_names`` for odd and clashing names.
     """
     report = field_report(raw_feed)
     if ds is None:
@@ -151,16 +151,15 @@ def feed_schema_evolution(raw_feed: DataFrame, ds: StageDataset | None = None,
     parsed = parse_payload(raw_feed).where("_is_object")
     for resource in RESOURCE_COLUMNS:
         table = f"feed_{resource}"
-        fields = sorted(new.get(resource, []))
+        names = column_names(new.get(resource, []), schema_of(resource, extras=False).fieldNames())
         rows = parsed.where(F.col("resource") == resource)
-        carries = F.lit(False)
-        for f in fields:
-            carries = carries | typed_field(f, "string").isNotNull() | (field_type(f) == "VOID")
+        carries = F.arrays_overlap(F.map_keys(all_fields()), F.array(*map(F.lit, names)).cast("array<string>"))
         old = typed_rows(rows.where(~carries), resource, extras=False)
         batch = rows.where(carries).select(
             "seq",
             *[typed_field(n, t).cast(t).alias(n) for n, t in RESOURCE_COLUMNS[resource]],
-            *[typed_field(f, "string").alias(f) for f in fields])
+            *[F.try_variant_get(F.try_element_at(all_fields(), F.lit(field)), "$", "string").alias(name)
+              for field, name in names.items()])
         evolved = evolve_schema(old, batch)
         ds.schemas[table] = evolved.schema
         folder, n = ds.write_full(table, evolved, load_id, stamp=False)

@@ -10,6 +10,8 @@ field that is absent, null or not convertible reads as NULL.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,11 +112,32 @@ def typed_rows(parsed: DataFrame, resource: str, extras: bool = True) -> DataFra
     return parsed.select("seq", *[typed_field(n, t).cast(t).alias(n) for n, t in columns])
 
 
+def all_fields() -> Column:
+    """The top-level fields of a parsed payload by name, whatever the names hold."""
+    return F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
+
+
+def column_names(fields: list[str], taken: list[str]) -> dict[str, str]:
+    """A column for each new field, under its own name where that is possible.
+
+    Dots and backticks become underscores.  Spark's column names ignore case, so a
+    name that differs from an earlier or a ``taken`` one only in case gets a number.
+    """
+    used, names = {name.lower() for name in taken}, {}
+    for field in sorted(fields):
+        plain = re.sub("[.`]", "_", field) or "_"
+        name, number = plain, 2
+        while name.lower() in used:
+            name, number = f"{plain}_{number}", number + 1
+        used.add(name.lower())
+        names[field] = name
+    return names
+
+
 def field_presence(parsed: DataFrame) -> DataFrame:
     """One row per top-level field of each JSON object: ``(seq, resource, field, is_null)``."""
-    fields = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
     return (parsed.where("_is_object")
-            .select("seq", "resource", F.explode(fields).alias("field", "_value"))
+            .select("seq", "resource", F.explode(all_fields()).alias("field", "_value"))
             .select("seq", "resource", "field", F.is_variant_null("_value").alias("is_null")))
 
 

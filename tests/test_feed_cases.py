@@ -61,3 +61,18 @@ def test_field_report_and_null_counts(spark):
     assert report[("facts", "id")][1] == 7          # objects with an id field, resend included
     counts = {r["column_name"]: r["null_count"] for r in feed.null_violation_counts(raw).collect()}
     assert counts["id"] == 4 and counts["created"] == 5
+
+
+def test_odd_and_clashing_field_names_get_columns(spark):
+    payloads = ['{"dict_id": 1, "dict_value": "plain"}',
+                '{"dict_id": 2, "DICT_ID": 9, "it\'s": "odd", "a.b": true, "Note": "N", "note": null, "": 1}',
+                '{"dict_id": 3, "note": "n", "say \\"hi\\"": {"x": 1}}']
+    raw = spark.createDataFrame([(i, "dict2", AT, p) for i, p in enumerate(payloads)], RAW_FEED)
+    ds = feed.feed_dataset(spark)
+    report = feed.feed_schema_evolution(raw, ds, 1, AT).where("is_new").collect()
+    assert {r.field for r in report} == {"DICT_ID", "it's", "a.b", "Note", "note", "", 'say "hi"'}
+    rows = {r["dict_id"]: {k: v for k, v in r.asDict().items() if v is not None and k not in ("seq", "dict_id")}
+            for r in ds.table("feed_dict2").collect()}
+    assert rows == {1: {"dict_value": "plain"},
+                    2: {"DICT_ID_2": "9", "it's": "odd", "a_b": "true", "Note": "N", "_": "1"},
+                    3: {"note_2": "n", 'say "hi"': '{"x":1}'}}
