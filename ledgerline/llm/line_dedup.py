@@ -4,7 +4,7 @@ A short line repeats another only if it has the same words in the same order; su
 lines are found by digest alone.  A longer line is its set of words.  Words are ordered by rarity, so two lines of
 Jaccard similarity t must share a word among the first few of each (the prefix).
 Only lines that share such a word are compared, after filters by length, by the
-word's position and by 64 parity bits of the set, which differ in at most as many
+word's position and by 256 parity bits of the set, which differ in at most as many
 places as the sets have words apart.  What passes is confirmed on the full sets.
 
 Rarity comes from a table of counts by hashed word, of fixed size for any corpus.
@@ -25,9 +25,12 @@ from pyspark.sql import types as T
 from ledgerline.llm.spans import FOLD, SPACE, blocks, mix, runs, span_hashes
 from ledgerline.llm.tables import MAX_BROADCAST_ROWS, saved, small_side
 
-COUNT_BITS = 22  # 4 MB of counts, sent to every task
+COUNT_BITS = 24  # 16 MB of counts, sent to every task
 CHUNK = 1 << 16
+PARITY = [f"bits_{i}" for i in range(4)]  # 64 bits each
 LEADING = 3  # rarest words by which a line looks for the first line like it
+POPULAR = 32  # lines that share a prefix word, from which on a few stand for all at first
+STANDING = 8
 MIN_WORDS = 8
 MIN_PERCENT = 75
 
@@ -83,13 +86,14 @@ def word_levels(texts: DataFrame) -> np.ndarray:
     """How often words occur by hash, in levels: ``2 ** COUNT_BITS`` bytes for any input."""
 
     def count(batches):
-        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        counts = np.zeros(1 << COUNT_BITS, np.int32)
         for batch in batches:
             for _, hashes, *_ in line_words(batch.column(0)):
                 np.add.at(counts, short_hashes(hashes) >> np.uint32(32 - COUNT_BITS), 1)
-        parts = to_levels(counts).reshape(-1, CHUNK)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(
-            [p.tobytes() for p in parts], pa.binary())], ["chunk", "levels"])
+        parts = {i: to_levels(part).tobytes() for i, part in enumerate(counts.reshape(-1, CHUNK))
+                 if part.any()}
+        yield pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.int64()), pa.array(
+            parts.values(), pa.binary())], ["chunk", "levels"])
 
     def add(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CHUNK, np.int64)
@@ -102,7 +106,7 @@ def word_levels(texts: DataFrame) -> np.ndarray:
     table = np.zeros(1 << COUNT_BITS, np.uint8)
     schema = "chunk long, levels binary"
     for r in texts.mapInArrow(count, schema).groupBy("chunk").applyInArrow(
-            add, schema).collect():  # 64 rows of 64 KB for any corpus
+            add, schema).collect():  # at most 256 rows of 64 KB for any corpus
         table[r["chunk"] * CHUNK:(r["chunk"] + 1) * CHUNK] = np.frombuffer(r["levels"], np.uint8)
     return table
 
@@ -119,7 +123,7 @@ def line_sets(docs: DataFrame, key: str, text: str, min_words: int, min_percent:
     """All lines that have words.
 
     Returns ``at`` (key and number of the line), ``n`` (different words), two digests
-    and the parity ``bits`` of the set, and ``prefix`` (its rarest words; 0 where no
+    and the parity bits of the set, and ``prefix`` (its rarest words; 0 where no
     other line has the word).  For lines of fewer than ``min_words`` different words,
     the digests are those of the words in order, and the prefix is empty.
     """
@@ -145,8 +149,10 @@ def line_sets(docs: DataFrame, key: str, text: str, min_words: int, min_percent:
                     total = np.append(np.uint64(0), np.cumsum(mix(
                         words.astype(np.uint64) + np.uint64(salt << 40))))
                     sums.append((total[first[1:]] - total[first[:-1]]).view(np.int64))
-                sums.append(np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint32(63)).astype(
-                    np.uint64), first[:-1]).view(np.int64))
+                bit = np.uint64(1) << (words & np.uint32(63)).astype(np.uint64)
+                part = (words >> np.uint32(6)) & np.uint32(3)
+                parity = [np.bitwise_xor.reduceat(np.where(part == i, bit, np.uint64(0)), first[:-1]
+                                                  ).view(np.int64) for i in range(len(PARITY))]
                 n, first = np.diff(first), first[:-1]
                 short = n < min_words
                 in_short = short[lines]
@@ -156,16 +162,16 @@ def line_sets(docs: DataFrame, key: str, text: str, min_words: int, min_percent:
                 prefix = np.where(short, 0, n + (-min_percent * n) // 100 + 1)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(row + docs_)), pa.array(numbers),
-                    pa.array(n), *[pa.array(s) for s in sums],
+                    pa.array(n), *[pa.array(s) for s in sums + parity],
                     lists(np.where(alone, np.uint32(0), words), first, prefix)],
-                    [key, "line", "n", "digest_a", "digest_b", "bits", "prefix"])
+                    [key, "line", "n", "digest_a", "digest_b", *PARITY, "prefix"])
 
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType)] + [
-        T.StructField(c, T.LongType()) for c in ("line", "n", "digest_a", "digest_b", "bits")] + [
+        T.StructField(c, T.LongType()) for c in ("line", "n", "digest_a", "digest_b", *PARITY)] + [
         T.StructField("prefix", T.ArrayType(T.IntegerType()))])
     return docs.select(F.col(f"`{key}`"), F.col(f"`{text}`").cast("string")).mapInArrow(
         split, schema).select(F.struct(F.col(key).alias("key"), "line").alias("at"), "n",
-                              "digest_a", "digest_b", "bits", "prefix")
+                              "digest_a", "digest_b", *PARITY, "prefix")
 
 
 def full_lines(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
@@ -217,38 +223,53 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     digest = ["n", "digest_a", "digest_b"]
     # Equal sets are one set, found where it occurs first.  Short lines need no more than that,
     # so those that occur once are done.
-    sets = saved(lines.groupBy(*digest).agg(F.min("at").alias("at"), F.first("bits").alias(
-        "bits"), F.first("prefix").alias("prefix"), F.count("*").alias("copies")).where(
+    sets = saved(lines.groupBy(*digest).agg(F.min("at").alias("at"), *[F.first(c).alias(c) for c in (
+        *PARITY, "prefix")], F.count("*").alias("copies")).where(
         (F.col("n") >= min_words) | (F.col("copies") > 1)).drop("copies"), "distinct-line-sets")
 
-    def possible(n, m, bits, other_bits):
+    def possible(n, m, one: str, other: str):
         """False only for sets that cannot be similar, by their sizes and parity bits."""
+        apart = sum(F.bit_count(F.col(one + c).bitwiseXOR(F.col(other + c))) for c in PARITY)
         return (100 * F.least(n, m) >= min_percent * F.greatest(n, m)) & (
-            (100 + min_percent) * F.bit_count(F.col(bits).bitwiseXOR(F.col(other_bits)))
-            <= (100 - min_percent) * (n + m))
+            (100 + min_percent) * apart <= (100 - min_percent) * (n + m))
 
     # Most repeats match the first line that has one of their rarest words.
-    leading = sets.select("at", "n", "bits", F.explode(F.slice(
+    def with_first(postings, firsts, on):
+        return postings.join(firsts, on).where((F.col("p.at") < F.col("at")) & possible(
+            F.col("n"), F.col("p.n"), "", "p.")).select(
+            F.col("at").alias("later"), F.col("p.at").alias("earlier")).distinct()
+
+    leading = sets.select("at", "n", *PARITY, F.explode(F.slice(
         F.array_remove("prefix", 0), 1, LEADING)).alias("word"))
-    firsts = leading.groupBy("word").agg(F.min(F.struct("at", "n", "bits")).alias("p"),
+    firsts = leading.groupBy("word").agg(F.min(F.struct("at", "n", *PARITY)).alias("p"),
                                          F.count("*").alias("users")).where("users > 1")
-    pairs = leading.join(firsts, "word").where((F.col("p.at") < F.col("at")) & possible(
-        F.col("n"), F.col("p.n"), "bits", "p.bits")).select(
-        F.col("at").alias("later"), F.col("p.at").alias("earlier")).distinct()
-    found = saved(similar(pairs, full, min_percent), "repeats-of-first-lines")
+    found = saved(similar(with_first(leading, firsts, "word"), full, min_percent),
+                  "repeats-of-first-lines")
+
+    # In a large group of edited copies the rarest words are the edits.  There, each line
+    # tries the first lines of random parts of the group, another part for each shared word.
+    words = sets.select("at", "n", *PARITY, F.explode("prefix").alias("word")).where("word != 0")
+    popular = saved(words.groupBy("word").count().where(F.col("count") >= POPULAR).select("word"),
+                    "popular-words")
+    words = words.join(small_side(popular), "word").withColumn(
+        "part", F.pmod(F.xxhash64("at", "word"), F.lit(STANDING)))
+    firsts = words.groupBy("word", "part").agg(F.min(F.struct("at", "n", *PARITY)).alias("p"))
+    open_ = words.join(small_side(found), words["at"] == found["later"], "left_anti")
+    found = saved(found.union(similar(with_first(open_, firsts, ["word", "part"]), full,
+                                      min_percent)), "repeats-in-groups")
 
     # The others are compared with every earlier line that shares a word of the prefix.
     # Lines found already get a negative size, which no comparison lets pass as the later
     # one.  Both sides of the join are thus the same rows, and are shuffled once.
     postings = sets.join(small_side(found), sets["at"] == found["later"], "left").select(
-        "at", F.when(F.col("later").isNull(), F.col("n")).otherwise(-F.col("n")).alias("n"), "bits",
+        "at", F.when(F.col("later").isNull(), F.col("n")).otherwise(-F.col("n")).alias("n"), *PARITY,
         F.posexplode("prefix").alias("i", "word")).where("word != 0")
     n, m = F.col("x.n"), F.abs("y.n")
     # A match needs this many common words, and so many must be left from the shared one on.
     enough = (100 + min_percent) * F.least(n - F.col("x.i"), m - F.col("y.i")) >= min_percent * (
         n + m)
     pairs = postings.alias("x").join(postings.alias("y"), (F.col("x.word") == F.col("y.word")) & (
-        F.col("y.at") < F.col("x.at")) & possible(n, m, "x.bits", "y.bits") & enough).select(
+        F.col("y.at") < F.col("x.at")) & possible(n, m, "x.", "y.") & enough).select(
         F.col("x.at").alias("later"), F.col("y.at").alias("earlier")).distinct()
     found = found.union(similar(pairs, full, min_percent))
 
