@@ -4,7 +4,7 @@ A short line repeats another only if it has the same words in the same order; su
 lines are found by digest alone.  A longer line is its set of words.  Words are ordered by rarity, so two lines of
 Jaccard similarity t must share a word among the first few of each (the prefix).
 Only lines that share such a word are compared, after filters by length, by the
-word's position and by 256 parity bits of the set, which differ in at most as many
+word's position and by 128 parity bits of the set, which differ in at most as many
 places as the sets have words apart.  What passes is confirmed on the full sets.
 
 Rarity comes from a table of counts by hashed word, of fixed size for any corpus.
@@ -27,9 +27,9 @@ from ledgerline.llm.tables import MAX_BROADCAST_ROWS, saved, small_side
 
 COUNT_BITS = 24  # 16 MB of counts, sent to every task
 CHUNK = 1 << 16
-PARITY = [f"bits_{i}" for i in range(4)]  # 64 bits each
-LEADING = 3  # rarest words by which a line looks for the first line like it
-POPULAR = 32  # lines that share a prefix word, from which on a few stand for all at first
+PARITY = [f"bits_{i}" for i in range(2)]  # 64 bits each
+LEADING = 1  # rarest words by which a line looks for the first line like it
+POPULAR = 1000  # lines that share a prefix word, from which on a few stand for all at first
 STANDING = 8
 MIN_WORDS = 8
 MIN_PERCENT = 75
@@ -150,7 +150,7 @@ def line_sets(docs: DataFrame, key: str, text: str, min_words: int, min_percent:
                         words.astype(np.uint64) + np.uint64(salt << 40))))
                     sums.append((total[first[1:]] - total[first[:-1]]).view(np.int64))
                 bit = np.uint64(1) << (words & np.uint32(63)).astype(np.uint64)
-                part = (words >> np.uint32(6)) & np.uint32(3)
+                part = (words >> np.uint32(6)) & np.uint32(len(PARITY) - 1)
                 parity = [np.bitwise_xor.reduceat(np.where(part == i, bit, np.uint64(0)), first[:-1]
                                                   ).view(np.int64) for i in range(len(PARITY))]
                 n, first = np.diff(first), first[:-1]
@@ -221,11 +221,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     lines = saved(line_sets(docs, key, text, min_words, min_percent), "line-sets")
     full = full_lines(docs, key, text, min_words)
     digest = ["n", "digest_a", "digest_b"]
-    # Equal sets are one set, found where it occurs first.  Short lines need no more than that,
-    # so those that occur once are done.
-    sets = saved(lines.groupBy(*digest).agg(F.min("at").alias("at"), *[F.first(c).alias(c) for c in (
-        *PARITY, "prefix")], F.count("*").alias("copies")).where(
-        (F.col("n") >= min_words) | (F.col("copies") > 1)).drop("copies"), "distinct-line-sets")
+    # Equal sets are one set, found where it occurs first.  Short lines need no more than that.
+    equal = saved(lines.groupBy(*digest).agg(F.min("at").alias("first"), F.count("*").alias(
+        "copies")).where("copies > 1").drop("copies"), "equal-line-sets")
+    sets = lines.where(F.col("n") >= min_words).join(small_side(equal), digest, "left").where(
+        F.col("first").isNull() | (F.col("first") == F.col("at"))).drop("first")
 
     def possible(n, m, one: str, other: str):
         """False only for sets that cannot be similar, by their sizes and parity bits."""
@@ -273,11 +273,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.col("x.at").alias("later"), F.col("y.at").alias("earlier")).distinct()
     found = found.union(similar(pairs, full, min_percent))
 
-    repeated = sets.join(found, sets["at"] == found["later"], "left").select(
-        *digest, F.col("at").alias("first"), F.col("later").isNotNull().alias("has_earlier"))
-    return lines.select("at", *digest).join(repeated, digest).where(
-        F.col("has_earlier") | (F.col("at") != F.col("first"))).groupBy(
-        F.col("at.key").alias(key)).agg(F.sort_array(F.collect_set("at.line")).alias("lines"))
+    found = saved(found, "similar-lines")
+    copies = lines.select("at", *digest).join(small_side(equal), digest)
+    # The copies after a set's first line go, and that line too if an earlier one is like it.
+    gone = copies.where(F.col("at") != F.col("first")).select("at").union(
+        found.select("later")).distinct()
+    return gone.groupBy(F.col("at.key").alias(key)).agg(
+        F.sort_array(F.collect_set("at.line")).alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
