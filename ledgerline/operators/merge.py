@@ -95,6 +95,18 @@ def scd2_merge(history: DataFrame, snapshot: DataFrame, keys: list[str],
         opened.select(*history.columns))
 
 
+def reopen_all(history: DataFrame, snapshot: DataFrame, columns: list[str], at, load_id: int) -> DataFrame:
+    """Close every open version at ``at`` and open each snapshot row anew, changed or not.
+
+    The history then shows each delivery in full, and no join is needed.
+    """
+    opened = snapshot.select(*columns, F.lit(int(load_id)).cast("bigint").alias("_load_id"),
+                             ts_lit(at).alias("_valid_from"),
+                             F.lit(None).cast("timestamp_ntz").alias("_valid_to"))
+    closed = history.withColumn("_valid_to", F.coalesce("_valid_to", ts_lit(at)))
+    return closed.unionByName(opened.select(*history.columns))
+
+
 def scd2_adopt(appended: DataFrame, load_log: DataFrame, snapshot: DataFrame,
                keys: list[str], columns: list[str], at, mode: str = "retire") -> DataFrame:
     """First type-2 history for a table filled by appends.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.dataset import StageDataset, TableWrite, row_ids
 from ledgerline.functions.core import ts_lit
 from ledgerline.operators.current import actual_view
-from ledgerline.operators.merge import incremental_delta, scd2_merge, upsert
+from ledgerline.operators.merge import incremental_delta, reopen_all, scd2_merge, upsert
 from ledgerline.operators.schema import apply_hints
 from ledgerline.plans.loads import adopt_stage, read_sources
 from ledgerline.plans.params import LOADS_CTE, NEXT_LOAD_ID_SQL
@@ -64,7 +64,11 @@ def run_load(ds: StageDataset, sources: dict[str, DataFrame], specs: list[TableS
             top = max([v for v in (old, new) if v is not None], default=None)
             writes.append(TableWrite(spec.target, "merge", folder, rows, top, rows_taken=taken))
         else:
-            history = scd2_merge(ds.table(spec.target), batch, keys, list(spec.columns), at, load_id)
+            old_rows = ds.table(spec.target)
+            if how == "reopen":
+                history = reopen_all(old_rows, batch, keys + list(spec.columns), at, load_id)
+            else:
+                history = scd2_merge(old_rows, batch, keys, list(spec.columns), at, load_id)
             folder, rows = ds.write_full(spec.target, history, load_id, stamp=False)
             writes.append(TableWrite(spec.target, "scd2", folder, rows, None))
     ds.commit(load_id, at, writes)

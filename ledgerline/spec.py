@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-DISPOSITIONS = ("append", "replace", "merge", "scd2")
+DISPOSITIONS = ("append", "replace", "merge", "scd2", "reopen")
 
 
 @dataclass(frozen=True)
@@ -14,7 +14,8 @@ class TableSpec:
     ``source`` and ``target`` name the source and stage tables; ``key`` is the
     primary key (required for merge and scd2); ``cursor`` names the column an
     incremental extraction follows (None: always the full table);
-    ``columns`` are the business columns an scd2 load compares; ``type_hints``
+    ``columns`` are the business columns an scd2 load compares, and a reopen load (which
+    closes all open versions and opens the whole snapshot) copies; ``type_hints``
     pin column types, e.g. ``{"modified": "timestamp_ntz"}``.
     """
 
