@@ -23,6 +23,7 @@ from ledgerline.llm.tables import saved, small_side
 SLOTS, BAND = 128, 4  # a pair at 0.75 shares none of the 32 bands in 5 of a million cases
 SHINGLE = 5
 PIVOT_ROUNDS = 3
+PARITY = 16  # words of 64 parity bits
 
 
 def shingle_sets(texts: pa.Array):
@@ -86,6 +87,19 @@ def set_digests(shingles: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return digests
 
 
+def parity_bits(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row of ``PARITY`` words for each set: its shingles by hash, counted modulo 2.
+
+    Two sets differ in at most as many bits as they have shingles apart.
+    """
+    n = len(offsets) - 1
+    out = np.zeros(n * PARITY, np.uint64)
+    word = np.repeat(np.arange(n), np.diff(offsets)) * PARITY + (
+        (shingles >> np.uint64(6)) & np.uint64(PARITY - 1)).astype(np.int64)
+    np.bitwise_xor.at(out, word, np.uint64(1) << (shingles & np.uint64(63)))
+    return out.view(np.int64)
+
+
 def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row ``key``, ``n_shingles``, two digests of the set, and a hash for each band."""
 
@@ -112,7 +126,7 @@ def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
 
 
 def full_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row ``key``, its whole set ``shingles`` and the set's two digests."""
+    """Per row ``key``, its whole set ``shingles``, its ``parity`` bits and its two digests."""
 
     def collect(batches):
         for batch in batches:
@@ -120,12 +134,16 @@ def full_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, len(offsets) - 1), pa.ListArray.from_arrays(
                         pa.array(offsets.astype(np.int32)), pa.array(shingles.view(np.int64))),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.arange(len(offsets), dtype=np.int32) * PARITY),
+                        pa.array(parity_bits(shingles, offsets))),
                     *map(pa.array, set_digests(shingles, offsets))],
-                    [key, "shingles", "digest_a", "digest_b"])
+                    [key, "shingles", "parity", "digest_a", "digest_b"])
 
     return docs.select(F.col(f"`{key}`"), F.col(f"`{text}`").cast("string")).mapInArrow(
         collect, T.StructType([T.StructField(key, docs.schema[key].dataType),
                                T.StructField("shingles", T.ArrayType(T.LongType())),
+                               T.StructField("parity", T.ArrayType(T.LongType())),
                                T.StructField("digest_a", T.LongType()),
                                T.StructField("digest_b", T.LongType())]))
 
@@ -219,8 +237,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     ids = members.select(F.col("rep").alias("id")).distinct()
     wanted = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t"))
     sets = saved(full_sets(wanted.join(ids, "id", "left_semi"), "id", "t").groupBy("id").agg(
-        F.max_by("shingles", F.struct(F.size("shingles"), "digest_a", "digest_b")).alias("shingles")),
-        "shingle-sets")
+        F.max_by(F.struct("shingles", "parity"), F.struct(F.size("shingles"), "digest_a", "digest_b"))
+        .alias("s")).select("id", "s.*"), "shingle-sets")
 
     links = tested = None
     groups = members.sparkSession.createDataFrame([], "id long, component long")
@@ -242,15 +260,20 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         else:
             # The rest: pairs between different groups of one bucket.  All members were
             # compared with the first pivot.  Jaccard distance is a metric, so two sets can't
-            # be closer than their distances from the pivot differ.
+            # be closer than their distances from the pivot differ.  Parity bits exclude nearly
+            # all other pairs that are no links, however many members a bucket has.
+            bits = [f"p{i}" for i in range(PARITY)]
             pair = (F.least("rep", "first") == F.col("a")) & (F.greatest("rep", "first") == F.col("b"))
-            named = saved(named.join(first_pivots, "v").join(from_pivot, pair, "left").select(
-                "v", "rep", "n", "component", F.coalesce("distance", F.lit(0.0)).alias("d")),
-                "pivot-distances")
+            named = saved(named.join(first_pivots, "v").join(from_pivot, pair, "left").join(
+                sets.select(F.col("id").alias("rep"), "parity"), "rep").select(
+                "v", "rep", "n", "component", F.coalesce("distance", F.lit(0.0)).alias("d"),
+                *[F.col("parity")[i].alias(c) for i, c in enumerate(bits)]), "pivot-distances")
             other = named.select("v", *[F.col(c).alias(f"{c}_b")
-                                        for c in ("rep", "n", "component", "d")])
+                                        for c in ("rep", "n", "component", "d", *bits)])
+            apart = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in bits)
             pairs = named.join(other, "v").where((F.col("component") < F.col("component_b")) & (
                 F.abs(F.col("d") - F.col("d_b")) <= 1 - min_percent / 100 + 1e-9) & (
+                (100 + min_percent) * apart <= (100 - min_percent) * (F.col("n") + F.col("n_b"))) & (
                 100 * F.least("n", "n_b") >= min_percent * F.greatest("n", "n_b")))
         pairs = pairs.where((F.col("component") != F.col("component_b")) & (F.lit(not round_) | (
             100 * F.least("n", "n_b") >= min_percent * F.greatest("n", "n_b")))).select(
