@@ -57,3 +57,11 @@ def test_short_lines_repeat_only_word_for_word(spark):
 
 def test_no_documents(spark):
     assert drop_repeated_lines(odd_rows.empty(spark)).count() == 0
+
+
+def test_keys_of_text(spark):
+    docs = spark.createDataFrame([
+        ("b", "a b c d e f g h\nx\none two three four five six seven eight nine"),
+        ("a", "ten one two three four five six seven eight\nx"),
+        ("c", "h g f e d c b a")], "doc_id string, text string")
+    assert compare(docs) == {"b": [1, 2], "c": [0]}
