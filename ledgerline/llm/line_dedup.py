@@ -36,7 +36,9 @@ CHUNK = 1 << 16
 # Parity bits of a set in 64-bit numbers, by size class: up to 128 words, 256, 512, and more.
 WIDTHS = np.array([2, 4, 8, 16])
 CLASS_WORDS = np.array([128, 256, 512])
-BUCKET = 1 << 18  # prefix words compared in one task at a time, about
+BUCKET = 1 << 18  # prefix words compared in one task at a time, at most about
+MIN_BUCKETS = 256  # so that small tables are spread over all tasks as well
+BLOCK = 1 << 17  # bytes of text split at a time; small enough for a processor's cache
 HOT = 1 << 14  # lines that share a prefix word, from which on they are dealt to several buckets
 HOT_SAMPLE = 64  # one line of so many is counted to find such words
 MIN_WORDS = 8
@@ -49,7 +51,7 @@ def line_words(texts: pa.Array):
     ``hashes`` are those of the words, ``lines`` says which line of the run each is in;
     ``docs`` and ``numbers`` give each line's text in the run and place in the text.
     """
-    for row, data, offsets in blocks(texts):
+    for row, data, offsets in blocks(texts, BLOCK):
         if not len(data):
             continue
         data = FOLD[data]
@@ -103,7 +105,8 @@ def word_levels(texts: DataFrame) -> np.ndarray:
         counts = np.zeros(1 << COUNT_BITS, np.int32)
         for batch in batches:
             for _, hashes, *_ in line_words(batch.column(0)):
-                np.add.at(counts, short_hashes(hashes) >> np.uint32(32 - COUNT_BITS), 1)
+                slots = (short_hashes(hashes) >> np.uint32(32 - COUNT_BITS)).astype(np.int64)
+                np.add.at(counts, slots, np.int32(1))  # several times faster than with other types
         parts = {i: to_levels(part).tobytes() for i, part in enumerate(counts.reshape(-1, CHUNK))
                  if part.any()}
         yield pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.int64()), pa.array(
@@ -290,6 +293,15 @@ def deal_words(sets: DataFrame, buckets: int, min_percent: int, wanted: np.ndarr
         deal, "bucket long, width long, items binary")
 
 
+def by_word(items: np.ndarray) -> np.ndarray:
+    """The order of items by word, key and line."""
+    word, key, line = items[:, 0] >> 31, items[:, 1], items[:, 2] >> 31
+    low, n_lines = int(key.min()), int(line.max()) + 1
+    if (int(key.max()) - low + 1) * n_lines < 1 << 31:  # one number holds all three
+        return np.argsort(word << 31 | (key - low) * n_lines + line)
+    return np.lexsort((line, key, word))
+
+
 def near_lines(items: np.ndarray, min_percent: int, every: bool):
     """Pairs of lines that share a word and may be similar: later, earlier, bits apart.
 
@@ -298,10 +310,12 @@ def near_lines(items: np.ndarray, min_percent: int, every: bool):
     """
     word, place = items[:, 0] >> 31, items[:, 0] >> 1 & 0x3FFFFFFF
     n = items[:, 2] & 0x7FFFFFFF
+    if n.max() < 1 << 23:  # half the memory to read
+        n, place = n.astype(np.int32), place.astype(np.int32)
     # A match needs this many common words, and so many must be left from the shared one on.
     need = min_percent * n
     left = (100 + min_percent) * (n - place) - need
-    bits = items[:, 3:].view(np.uint64)
+    bits = np.ascontiguousarray(items[:, 3:].T)
     new = np.append(True, word[1:] != word[:-1])
     before = np.arange(len(word)) - np.flatnonzero(new)[np.cumsum(new) - 1]
     done = (items[:, 0] & 1) == 0
@@ -320,12 +334,16 @@ def near_lines(items: np.ndarray, min_percent: int, every: bool):
         later = order[:active]
         earlier = later - back
         fits = np.flatnonzero((my_left[:active] >= need[earlier]) & (left[earlier] >= my_need[:active]))
+        fits = fits[~done[later[fits]]]
         later, earlier = later[fits], earlier[fits]
-        apart = np.bitwise_count(bits[later] ^ bits[earlier]).sum(1, dtype=np.int64)
-        near = ((100 + min_percent) * apart <= (100 - min_percent) * (n[later] + n[earlier])) & (
-            ~done[later])
+        most = (100 - min_percent) * (n[later] + n[earlier]) // (100 + min_percent)
+        apart = np.zeros(len(later), np.int64)
+        for part in bits:
+            apart += np.bitwise_count((part[later] ^ part[earlier]).view(np.uint64))
+            near = np.flatnonzero(apart <= most)
+            later, earlier, most, apart = later[near], earlier[near], most[near], apart[near]
         # Lines whose key and number are the same are one line, dealt twice.
-        near &= (items[later, 1] != items[earlier, 1]) | (
+        near = (items[later, 1] != items[earlier, 1]) | (
             items[later, 2] >> 31 != items[earlier, 2] >> 31)
         if near.any():
             found.append((later[near], earlier[near], apart[near]))
@@ -351,13 +369,13 @@ def possible_pairs(sets: DataFrame, min_percent: int, every: bool = False,
                       for x in batch.column("items")]
         items = np.concatenate(parts)
         del parts
-        items = items[np.lexsort((items[:, 2] >> 31, items[:, 1], items[:, 0] >> 31))]
+        items = items[by_word(items)]
         later, earlier, apart = near_lines(items, min_percent, every)
         yield pa.RecordBatch.from_arrays(
             [pa.array(x) for at in (later, earlier) for x in (items[at, 1], items[at, 2] >> 31)]
             + [pa.array(apart)], ["key", "line", "earlier_key", "earlier_line", "apart"])
 
-    return deal_words(sets, -(-total // BUCKET) or 1, min_percent, wanted).groupBy(
+    return deal_words(sets, max(MIN_BUCKETS, -(-total // BUCKET)), min_percent, wanted).groupBy(
         "bucket", "width").applyInArrow(
         compare, "key long, line long, earlier_key long, earlier_line long, apart long").select(
         F.struct("key", "line").alias("later"),
