@@ -207,7 +207,8 @@ def pack(pieces: DataFrame, size: int = SIZE) -> DataFrame:
 
     schema = T.StructType([*pieces.schema.fields, *[T.StructField(f"_pack_{c}", T.LongType())
                                                     for c in ("class", "task", "rank")]])
-    rows = saved(pieces.mapInArrow(ranked, schema), "ranked-pieces")
+    # Token ids fill half of their bytes at most, which zstd makes use of and snappy does not.
+    rows = saved(pieces.mapInArrow(ranked, schema), "ranked-pieces", "zstd")
     counts = saved(rows.groupBy("_pack_task", "_pack_class").agg(
         F.count("*").alias("_pack_n")), "piece-counts")
     before = saved(counts.select("_pack_task", "_pack_class", (F.sum("_pack_n").over(

@@ -11,14 +11,15 @@ from ledgerline.session import fresh_dir
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once to a new folder in the shared checkpoint folder and read it back.
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    ``compression`` names a Parquet codec other than the session's.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
