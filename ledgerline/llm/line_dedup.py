@@ -255,8 +255,8 @@ def deal_words(sets: DataFrame, buckets: int, min_percent: int, wanted: np.ndarr
             if len(hot_words):
                 at = np.minimum(np.searchsorted(hot_words, words), len(hot_words) - 1)
                 parts = np.where(hot_words[at] == words, hot_parts[at], 1)
-                part = (mix((key * 1000003 + line).astype(np.uint64)) % parts.astype(np.uint64)
-                        ).astype(np.int64)
+                part = (mix((key * 1000003 + line).astype(np.uint64))[owner]
+                        % parts.astype(np.uint64)).astype(np.int64)
                 again = np.repeat(np.arange(len(words)), parts)
                 other = np.arange(len(again)) - np.repeat(np.cumsum(parts) - parts, parts)
                 words, owner, place, part = words[again], owner[again], place[again], part[again]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from ledgerline.llm import line_dedup
 from ledgerline.llm.line_dedup import drop_repeated_lines, repeated_lines
 from tests.llm import odd_rows
 
@@ -65,3 +66,14 @@ def test_keys_of_text(spark):
         ("a", "ten one two three four five six seven eight\nx"),
         ("c", "h g f e d c b a")], "doc_id string, text string")
     assert compare(docs) == {"b": [1, 2], "c": [0]}
+
+
+def test_long_lines_and_words_of_many_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "HOT", 4)
+    monkeypatch.setattr(line_dedup, "HOT_SAMPLE", 1)
+    sizes = [100, 128, 131, 170, 250, 330, 430, 520, 690, 1000]
+    docs = spark.createDataFrame(
+        [(i, " ".join(f"w{j}" for j in range(n))) for i, n in enumerate(sizes)]
+        + [(20 + i, " ".join(["a b c d e f g h i j k"] + [f"own{i * k}" for k in range(1, 4)]))
+           for i in range(20)], "doc_id long, text string")
+    assert len(compare(docs)) > 20
