@@ -39,7 +39,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences of 1024 token ids, in pieces: each with its ids and where it lies."""
-    return packing.pack(packing.token_pieces(docs))
+    return packing.pack(packing.token_pieces(docs, ranked=True))
 
 
 STAGES = [

@@ -14,6 +14,8 @@ per piece and keeps the linear program small enough to solve in seconds.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -26,6 +28,8 @@ from ledgerline.llm.tokens import encoder, vocabulary_path, with_end
 
 SIZE = 1024
 CLASSES = 128
+# A piece's length class, the task that ranked it, and its rank among that task's pieces of the class.
+RANKS = ["_pack_class", "_pack_task", "_pack_rank"]
 
 Pattern = tuple[tuple[int, int], ...]  # (length, how many of it)
 
@@ -146,13 +150,40 @@ def plan_sequences(demand: np.ndarray, size: int = CLASSES) -> list[tuple[Patter
     return list(plan.items())
 
 
+def class_width(size: int) -> int:
+    """How many lengths make a class."""
+    return -(-size // CLASSES)
+
+
+def with_ranks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Add the columns ``RANKS``, counting the pieces of each class as they pass by."""
+    unit = class_width(size)
+    task, seen = TaskContext.get().partitionId(), np.zeros(-(-size // unit) + 1, np.int64)
+    for batch in batches:
+        kind = -(-np.asarray(batch.column("length")) // unit)
+        order = np.argsort(kind, kind="stable")
+        counts = np.bincount(kind, minlength=len(seen))
+        rank = np.empty(len(kind), np.int64)
+        rank[order] = np.arange(len(kind)) - np.repeat(np.cumsum(counts) - counts, counts)
+        rank += seen[kind]
+        seen += counts
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(kind), pa.array(np.full(len(rank), task)), pa.array(rank)],
+            [*batch.schema.names, *RANKS])
+
+
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, key: str = "doc_id",
-                 text: str = "text", size: int = SIZE, end_id: int = 0) -> DataFrame:
+                 text: str = "text", size: int = SIZE, end_id: int = 0,
+                 ranked: bool = False) -> DataFrame:
     """Every document's ids, closed by ``end_id``, cut into pieces of at most ``size``.
 
     Returns ``key``, ``start`` (ids of the document before the piece), ``length``,
     ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit).  A NULL or empty
     text is one piece with only the end id.  Repeated rows are packed as often as they occur.
+
+    With ``ranked``, the pieces also get the columns ``RANKS``, and ``pack`` needs no Python
+    workers of its own beside those that hold a tokenizer.  It must then get every piece once,
+    with these columns and the same ``size``.
     """
     path = vocabulary_path(tokenizer)
 
@@ -175,40 +206,27 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, key: str = "doc_
 
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType)] + [
         T.StructField(c, T.LongType()) for c in ("start", "length", "doc_tokens")] + [
-        T.StructField("ids", T.BinaryType())])
-    return docs.select(F.col(f"`{key}`"), F.col(f"`{text}`").cast("string")).mapInArrow(cut, schema)
+        T.StructField("ids", T.BinaryType())] + [
+        T.StructField(c, T.LongType()) for c in RANKS if ranked])
+    return docs.select(F.col(f"`{key}`"), F.col(f"`{text}`").cast("string")).mapInArrow(
+        (lambda batches: with_ranks(cut(batches), size)) if ranked else cut, schema)
 
 
 def pack(pieces: DataFrame, size: int = SIZE) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there.
 
     ``pieces`` needs a column ``length`` from 1 to ``size``; other columns pass
-    through, but for names that begin with ``_pack_``.  Sequences are filled
-    without gaps from 0.  An empty table gives an empty result.
+    through, but for names that begin with ``_pack_``.  Pieces without the columns
+    ``RANKS`` are ranked here.  Sequences are filled without gaps from 0.  An empty
+    table gives an empty result.
     """
-    columns = pieces.columns
-    unit = -(-size // CLASSES)
-    classes = -(-size // unit)
-
-    def ranked(batches):
-        """Count the pieces of each class as they pass by."""
-        task, seen = TaskContext.get().partitionId(), np.zeros(classes + 1, np.int64)
-        for batch in batches:
-            kind = -(-np.asarray(batch.column("length")) // unit)
-            order = np.argsort(kind, kind="stable")
-            counts = np.bincount(kind, minlength=classes + 1)
-            rank = np.empty(len(kind), np.int64)
-            rank[order] = np.arange(len(kind)) - np.repeat(np.cumsum(counts) - counts, counts)
-            rank += seen[kind]
-            seen += counts
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(kind), pa.array(np.full(len(rank), task)), pa.array(rank)],
-                [*columns, "_pack_class", "_pack_task", "_pack_rank"])
-
-    schema = T.StructType([*pieces.schema.fields, *[T.StructField(f"_pack_{c}", T.LongType())
-                                                    for c in ("class", "task", "rank")]])
+    columns = [c for c in pieces.columns if c not in RANKS]
+    classes = -(-size // class_width(size))
+    if len(columns) == len(pieces.columns):
+        pieces = pieces.mapInArrow(lambda batches: with_ranks(batches, size), T.StructType(
+            [*pieces.schema.fields, *[T.StructField(c, T.LongType()) for c in RANKS]]))
     # Token ids fill half of their bytes at most, which zstd makes use of and snappy does not.
-    rows = saved(pieces.mapInArrow(ranked, schema), "ranked-pieces", "zstd")
+    rows = saved(pieces, "ranked-pieces", "zstd")
     counts = saved(rows.groupBy("_pack_task", "_pack_class").agg(
         F.count("*").alias("_pack_n")), "piece-counts")
     before = saved(counts.select("_pack_task", "_pack_class", (F.sum("_pack_n").over(
@@ -246,6 +264,6 @@ def pack(pieces: DataFrame, size: int = SIZE) -> DataFrame:
 def packed_documents(spark, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1024 ids, with its checksum."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    pieces = token_pieces(docs).select("doc_id", "start", "length", F.crc32("ids").alias(
-        "ids_crc32"), "doc_tokens")
+    pieces = token_pieces(docs, ranked=True).select("doc_id", "start", "length", F.crc32(
+        "ids").alias("ids_crc32"), "doc_tokens", *RANKS)
     return pack(pieces)

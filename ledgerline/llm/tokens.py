@@ -19,8 +19,10 @@ import pyarrow as pa
 from ledgerline.llm.spans import SPACE, blocks, byte_table, span_hashes
 
 VOCABULARY = "byte_bpe_50k.json"
-# Pieces whose ids a worker remembers; beyond it, the memory starts afresh.
+# Pieces whose ids a worker remembers, and about how many ids; beyond it, the memory starts
+# afresh.  In writing without spaces, a piece can be as long as its text.
 MAX_REMEMBERED = 1_000_000
+MAX_IDS = 4 * MAX_REMEMBERED
 
 LETTER = byte_table(bytes([*range(65, 91), *range(97, 123)]))
 MARK = byte_table(bytes(b for b in range(33, 127) if not chr(b).isalnum()))
@@ -143,7 +145,8 @@ class Encoder:
             at = self.memory.find(keys)
             new = np.flatnonzero(at < 0)
             if len(new):
-                if self.memory.used + len(new) > len(self.memory.keys):
+                if (self.memory.used + len(new) > len(self.memory.keys)
+                        or self.memory.n_ids > MAX_IDS):
                     self.memory, new = Memory(max(MAX_REMEMBERED, len(keys))), np.arange(len(keys))
                 distinct, first = np.unique(keys[new], return_index=True)
                 self._learn(data, distinct, starts[new[first]], ends[new[first]])

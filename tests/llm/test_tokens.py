@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from ledgerline.llm import tokens
 from ledgerline.llm.packing import pack, plan_sequences, token_pieces
 from ledgerline.llm.token_files import read_checksums, read_metadata, write_token_files
 from ledgerline.llm.tokens import encoder, vocabulary_path
@@ -42,6 +43,18 @@ def test_an_added_token_in_a_text_gets_its_id():
     assert ids.tolist()[2] == 50256
 
 
+def test_remembered_ids_of_long_pieces_stay_bounded(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED", 1000)
+    monkeypatch.setattr(tokens, "MAX_IDS", 4000, raising=False)
+    mine = tokens.Encoder(vocabulary_path())
+    mine.memory = tokens.Memory(1000)
+    for i in range(40):
+        text = "".join(chr(0x4E00 + (i * 7919 + k * k) % 20_000) for k in range(300))  # made up
+        [(_, ids, _)] = mine.encode(pa.array([text]))
+        assert ids.tolist() == whole([text])[0]
+    assert mine.memory.n_ids < 6000
+
+
 def crc(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
